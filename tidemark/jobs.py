@@ -12,10 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_CONFIG as CFG
-from tidemark.operators import clean, quality, reports, summaries
+from tidemark.operators import (
+    clean,
+    conversion,
+    products,
+    quality,
+    reports,
+    summaries,
+    traffic,
+    users,
+)
 from tidemark.plans import storage, warehouse
 from tidemark.schemas import FACT_COLUMNS
-from tidemark.sources import read_behavior_log
+from tidemark.sources import read_behavior_log, read_promo_days
 
 
 def raw_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,3 +173,149 @@ def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = warehouse.refresh_summaries(spark, fact, root)
     warehouse.publish_reports(spark, paths, CFG)
     return warehouse.view_columns(spark)
+
+
+# Dashboard analyses ---------------------------------------------------------
+
+
+def hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.hourly_profile(_summaries(spark, source_dir)["dws_hour_day"])
+
+
+def day_type_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    promo = read_promo_days(spark, f"{source_dir}/promo_days.parquet")
+    return traffic.day_type_activity(_summaries(spark, source_dir)["dws_global_day"], promo)
+
+
+def funnel_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.funnel_dropoff(ads_conversion_funnel(spark, source_dir))
+
+
+def intent_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.intent_conversion(clean_events(spark, source_dir))
+
+
+def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.repeat_buyers(_lifecycle(spark, source_dir))
+
+
+def new_user_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.new_user_conversion(_lifecycle(spark, source_dir))
+
+
+def segment_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.segment_contribution(ads_user_rfm_model(spark, source_dir))
+
+
+def item_long_tail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.item_long_tail(_summaries(spark, source_dir)["dws_item_day"])
+
+
+def high_traffic_low_conversion_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.high_traffic_low_conversion(
+        _summaries(spark, source_dir)["dws_item_day"], "item_id", "item_conversion_rate"
+    )
+
+
+def high_traffic_low_conversion_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.high_traffic_low_conversion(
+        _summaries(spark, source_dir)["dws_category_day"], "category_id", "category_conversion_rate"
+    )
+
+
+# Further analyses of the same log ------------------------------------------
+
+
+def segment_mean_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.segment_mean_thresholds(_lifecycle(spark, source_dir))
+
+
+def daily_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _summaries(spark, source_dir)
+    return traffic.daily_kpi_summary(
+        s["dws_user_day"], s["dws_user_lifecycle"], s["dws_user_retention_base"], CFG.end_date
+    )
+
+
+def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.retention_curve(dws_user_retention_base(spark, source_dir), CFG.end_date, 8)
+
+
+def new_user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.new_user_cohort_retention(
+        dws_user_retention_base(spark, source_dir), CFG.end_date, 8
+    )
+
+
+def daily_new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.daily_new_vs_returning(dws_user_retention_base(spark, source_dir))
+
+
+def rfm_by_user_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.rfm_by_user_type(
+        _lifecycle(spark, source_dir), CFG.as_of, CFG.recent_days, CFG.cutoff
+    )
+
+
+def segment_behavior_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.segment_behavior_mix(dws_user_day(spark, source_dir), CFG.as_of, CFG.recent_days)
+
+
+def top_items_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.top_items_per_category(clean_events(spark, source_dir), 3)
+
+
+def cart_to_buy_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.cart_to_buy_latency(clean_events(spark, source_dir))
+
+
+def first_purchase_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.first_purchase_delay(clean_events(spark, source_dir))
+
+
+def hour_of_day_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.hour_of_day_conversion(clean_events(spark, source_dir))
+
+
+def item_behavior_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.item_behavior_totals(clean_events(spark, source_dir))
+
+
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.user_sessions(clean_events(spark, source_dir), 1800)
+
+
+def session_summary_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.session_summary_daily(user_sessions(spark, source_dir))
+
+
+def suspect_crawler_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.suspect_crawler_users(dws_user_day(spark, source_dir), 1000)
+
+
+def repeat_purchase_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.repeat_purchase_items(clean_events(spark, source_dir))
+
+
+def user_category_preference(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.user_category_preference(clean_events(spark, source_dir))
+
+
+def item_category_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.item_category_conflicts(clean_events(spark, source_dir))
+
+
+def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.cart_abandonment(clean_events(spark, source_dir))
+
+
+def fav_conversion_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.fav_conversion_by_category(clean_events(spark, source_dir))
+
+
+def user_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.user_activity_profile(clean_events(spark, source_dir))
+
+
+def user_level_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.user_level_funnel(dws_user_day(spark, source_dir))

@@ -99,27 +99,33 @@ def ads_conversion_funnel(global_day: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(lifecycle: DataFrame, as_of: dt.date, recent_days: int = 1) -> DataFrame:
-    """Per user: recency, frequency and monetary flags.
+def with_rfm_flags(users: DataFrame, as_of: dt.date, recent_days: int = 1) -> DataFrame:
+    """Add ``r_high``, ``f_high`` and ``m_high`` to a per-user table.
 
     F and M compare with the all-user means exactly, as ``value * users >=
-    total``; the three totals are one scalar subquery each, computed once.
+    total``; the three totals are scalar subqueries, each computed once.
     """
-    users = lifecycle.select(F.count("*")).scalar()
-    actions = lifecycle.select(F.sum("total_behavior_cnt")).scalar()
-    buys = lifecycle.select(F.sum("total_buy_cnt")).scalar()
+    users_n = users.select(F.count("*")).scalar()
+    actions = users.select(F.sum("total_behavior_cnt")).scalar()
+    buys = users.select(F.sum("total_buy_cnt")).scalar()
 
     def at_least_mean(value: str, total) -> F.Column:
-        return F.col(value).cast("decimal(38,0)") * users.cast("decimal(38,0)") >= total.cast(
-            "decimal(38,0)"
-        )
+        wide = "decimal(38,0)"
+        return F.col(value).cast(wide) * users_n.cast(wide) >= total.cast(wide)
+
+    return users.withColumns(
+        {
+            "r_high": F.datediff(F.lit(as_of), "last_active_date") <= recent_days,
+            "f_high": at_least_mean("total_behavior_cnt", actions),
+            "m_high": at_least_mean("total_buy_cnt", buys),
+        }
+    )
+
 
-    return lifecycle.select(
-        "user_id",
-        "total_buy_cnt",
-        (F.datediff(F.lit(as_of), "last_active_date") <= recent_days).alias("r_high"),
-        at_least_mean("total_behavior_cnt", actions).alias("f_high"),
-        at_least_mean("total_buy_cnt", buys).alias("m_high"),
+def rfm_scores(lifecycle: DataFrame, as_of: dt.date, recent_days: int = 1) -> DataFrame:
+    """Per user: recency, frequency and monetary flags."""
+    return with_rfm_flags(lifecycle, as_of, recent_days).select(
+        "user_id", "total_buy_cnt", "r_high", "f_high", "m_high"
     )
 
 
@@ -136,16 +142,21 @@ RFM_SEGMENTS = {
 }
 
 
-def rfm_segments(scores: DataFrame) -> DataFrame:
-    """Per user, the segment of its three flags."""
+def segment_of_flags() -> F.Column:
+    """The segment name of the ``r_high``, ``f_high``, ``m_high`` columns."""
     seg = None
     for (r, f, m), name in RFM_SEGMENTS.items():
         cond = (F.col("r_high") == r) & (F.col("f_high") == f) & (F.col("m_high") == m)
         seg = F.when(cond, F.lit(name)) if seg is None else seg.when(cond, F.lit(name))
-    return scores.select("user_id", "total_buy_cnt", seg.alias("segment"))
+    return seg
 
 
-def _users_and_buys(df: DataFrame, *keys: str) -> DataFrame:
+def rfm_segments(scores: DataFrame) -> DataFrame:
+    """Per user, the segment of its three flags."""
+    return scores.select("user_id", "total_buy_cnt", segment_of_flags().alias("segment"))
+
+
+def users_and_buys(df: DataFrame, *keys: str) -> DataFrame:
     return (
         df.groupBy(*keys)
         .agg(F.count("*").alias("user_cnt"), F.sum("total_buy_cnt").alias("buy_cnt"))
@@ -155,18 +166,22 @@ def _users_and_buys(df: DataFrame, *keys: str) -> DataFrame:
 
 def ads_user_rfm_model(segments: DataFrame) -> DataFrame:
     """Users, buys and buys per user for each segment present."""
-    return _users_and_buys(segments, "segment")
+    return users_and_buys(segments, "segment")
+
+
+def tenure_of(cutoff: dt.date) -> F.Column:
+    """``existing`` if first active on or before ``cutoff``, else ``new``."""
+    return F.when(F.col("first_active_date") <= F.lit(cutoff), "existing").otherwise("new")
 
 
 def user_tenure(lifecycle: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Per user, ``existing`` if first active on or before ``cutoff``, else ``new``."""
-    kind = F.when(F.col("first_active_date") <= F.lit(cutoff), "existing").otherwise("new")
-    return lifecycle.select("user_id", "total_buy_cnt", kind.alias("user_type"))
+    """Per user, existing or new by first active day against ``cutoff``."""
+    return lifecycle.select("user_id", "total_buy_cnt", tenure_of(cutoff).alias("user_type"))
 
 
 def ads_user_source(tenure: DataFrame) -> DataFrame:
     """Users, buys and buys per user for existing and for new users."""
-    return _users_and_buys(tenure, "user_type")
+    return users_and_buys(tenure, "user_type")
 
 
 def _share_report(day_table: DataFrame, key: str) -> DataFrame:
