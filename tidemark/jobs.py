@@ -22,9 +22,14 @@ from tidemark.operators import (
     traffic,
     users,
 )
-from tidemark.plans import storage, warehouse
+from tidemark.plans import incremental, storage, warehouse
 from tidemark.schemas import FACT_COLUMNS
-from tidemark.sources import read_behavior_log, read_promo_days
+from tidemark.sources import (
+    read_behavior_log,
+    read_log_lines,
+    read_promo_days,
+    rejected_log_lines,
+)
 
 
 def raw_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,3 +324,70 @@ def user_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_level_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.user_level_funnel(dws_user_day(spark, source_dir))
+
+
+# CSV deliveries and incremental merges --------------------------------------
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_log_lines(spark, f"{source_dir}/log_lines.parquet")
+
+
+def csv_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the delivered lines; rejected lines go to a quarantine table."""
+    root = storage.new_run_folder(spark, "csv_log_load")
+    return incremental.load_delivery(_lines(spark, source_dir), f"{root}/csv_rejected")
+
+
+def csv_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rejected_log_lines(_lines(spark, source_dir))
+
+
+def _merged_fact(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
+    """Build the fact table from the log, merge the CSV delivery; return (root, raw delivery)."""
+    root = storage.new_run_folder(spark, "merge")
+    fact_table = f"{root}/{warehouse.FACT_TABLE}"
+    incremental.create_fact(raw_log(spark, source_dir), CFG, fact_table)
+    lines = _lines(spark, source_dir)
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
+    incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
+    return root, delivery
+
+
+def fact_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, _ = _merged_fact(spark, source_dir)
+    return incremental.read_fact(spark, f"{root}/{warehouse.FACT_TABLE}")
+
+
+def user_day_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "user_day_upsert")
+    fact_table = f"{root}/{warehouse.FACT_TABLE}"
+    user_day_table = f"{root}/dws_user_day"
+    raw = raw_log(spark, source_dir)
+    incremental.create_fact(raw, CFG, fact_table)
+    storage.replace_table(summaries.dws_user_day(clean.events(raw, CFG)), user_day_table)
+    lines = _lines(spark, source_dir)
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
+    incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
+    path = incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
+    return spark.read.parquet(path)
+
+
+def user_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "lifecycle_upsert")
+    fact_table = f"{root}/{warehouse.FACT_TABLE}"
+    user_day_table = f"{root}/dws_user_day"
+    lifecycle_table = f"{root}/dws_user_lifecycle"
+    raw = raw_log(spark, source_dir)
+    incremental.create_fact(raw, CFG, fact_table)
+    user_day = summaries.dws_user_day(clean.events(raw, CFG))
+    storage.replace_table(user_day, user_day_table)
+    storage.replace_table(
+        summaries.dws_user_lifecycle(storage.read_table(spark, user_day_table)), lifecycle_table
+    )
+    lines = _lines(spark, source_dir)
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
+    incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
+    incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
+    path = incremental.upsert_lifecycle(spark, delivery, CFG, user_day_table, lifecycle_table)
+    return spark.read.parquet(path)

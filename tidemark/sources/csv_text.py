@@ -73,6 +73,16 @@ def rejected_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_counts(lines: DataFrame) -> DataFrame:
+    """One row: delivered lines, rejected lines and loaded rows, in one scan."""
+    rejected = F.count_if(_reason().isNotNull())
+    return _split(lines).agg(
+        F.count("*").alias("lines"),
+        rejected.alias("rejected"),
+        (F.count("*") - rejected).alias("loaded"),
+    )
+
+
 def raw_rows(loaded: DataFrame) -> DataFrame:
     """Drop tracing columns, leaving the five raw columns."""
     return loaded.select(*schemas.RAW_COLUMNS)
