@@ -18,6 +18,7 @@ from tidemark.operators import (
     products,
     quality,
     reports,
+    sketches,
     summaries,
     traffic,
     users,
@@ -391,3 +392,30 @@ def user_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
     path = incremental.upsert_lifecycle(spark, delivery, CFG, user_day_table, lifecycle_table)
     return spark.read.parquet(path)
+
+
+# Sketches -------------------------------------------------------------------
+
+
+def _valid_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.valid_events(raw_log(spark, source_dir), CFG)
+
+
+def approx_daily_uv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_daily_uv(_valid_events(spark, source_dir))
+
+
+def approx_hourly_uv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_hourly_uv(_valid_events(spark, source_dir))
+
+
+def approx_distinct_items_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_items_by_category(_valid_events(spark, source_dir))
+
+
+def heavy_hitter_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_items(clean_events(spark, source_dir), 0.001)
+
+
+def approx_user_activity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_user_activity_quantiles(_lifecycle(spark, source_dir))

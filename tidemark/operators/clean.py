@@ -34,19 +34,27 @@ def normalized_behavior(col: str = "behavior_type") -> Column:
     return F.lower(F.col(col))
 
 
-def clean_raw(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
-    """Distinct complete in-window raw rows, behaviour lower-cased.
+def valid_rows(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Complete in-window raw rows, behaviour lower-cased, copies not yet collapsed.
 
-    One shuffle on all five columns; the map side already drops local copies.
+    Distinct counts and sketches read this: copies cannot change them, so
+    they skip the deduplicating shuffle.
     """
     return (
         raw.where(complete() & in_window(cfg))
         .withColumn("behavior_type", normalized_behavior())
         .select(*RAW_COLUMNS)
-        .dropDuplicates(list(RAW_COLUMNS))
     )
 
 
+def clean_raw(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Distinct complete in-window raw rows, behaviour lower-cased.
+
+    One shuffle on all five columns; the map side already drops local copies.
+    """
+    return valid_rows(raw, cfg).dropDuplicates(list(RAW_COLUMNS))
+
+
 def derive_time(df: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Local ``event_time`` (whole seconds), ``event_date`` and ``event_hour``."""
     return (
@@ -77,6 +85,11 @@ def assign_event_id(df: DataFrame, start: int | Column = 0) -> DataFrame:
     return df.withColumn("id", F.monotonically_increasing_id() + base)
 
 
+def valid_events(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Like ``events`` but without collapsing copies, for copy-insensitive questions."""
+    return behavior_flags(derive_time(valid_rows(raw, cfg), cfg))
+
+
 def events(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Clean events with time fields and flags, without ids.
 
