@@ -9,12 +9,15 @@ All use the default window, 2017-11-25 to 2017-12-03 at UTC+8.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators import (
     clean,
     conversion,
+    models,
     products,
     quality,
     reports,
@@ -32,6 +35,8 @@ from tidemark.sources import (
     rejected_log_lines,
 )
 
+log = logging.getLogger(__name__)
+
 
 def raw_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_behavior_log(spark, f"{source_dir}/behavior_log.parquet")
@@ -419,3 +424,26 @@ def heavy_hitter_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_user_activity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_user_activity_quantiles(_lifecycle(spark, source_dir))
+
+
+# Learned models -------------------------------------------------------------
+
+
+def kmeans_user_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.kmeans_user_clusters(_lifecycle(spark, source_dir), CFG.as_of, k=8)
+
+
+def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    scored, auc = models.purchase_propensity_model(
+        clean_events(spark, source_dir), CFG.start_date, CFG.end_date
+    )
+    log.info("purchase propensity: held-out AUC %.4f", auc)
+    return scored
+
+
+def churn_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    scored, auc = models.churn_prediction_model(
+        dws_user_day(spark, source_dir), CFG.start_date, CFG.end_date
+    )
+    log.info("churn: held-out AUC %.4f", auc)
+    return scored
