@@ -28,6 +28,7 @@ from tidemark.operators import (
 )
 from tidemark.plans import incremental, storage, warehouse
 from tidemark.schemas import FACT_COLUMNS
+from tidemark.streaming.feed import FeedIngest
 from tidemark.sources import (
     read_behavior_log,
     read_log_lines,
@@ -447,3 +448,55 @@ def churn_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     log.info("churn: held-out AUC %.4f", auc)
     return scored
+
+
+# Streaming ingest of the feed -----------------------------------------------
+
+
+def _ingested_feed(spark: SparkSession, source_dir: str) -> FeedIngest:
+    """Run the streaming ingest over the whole feed into a fresh folder."""
+    root = storage.new_run_folder(spark, "feed")
+    ingest = FeedIngest(spark, root, CFG)
+    # A glob, so the stream watches every matching feed file of the folder.
+    ingest.run(f"{source_dir}/behavior_feed*.parquet", f"{root}/_checkpoint")
+    return ingest
+
+
+def stream_fact_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).fact_rows()
+
+
+def stream_rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).rejected()
+
+
+def stream_global_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).global_day_rows()
+
+
+def stream_hour_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).hour_day_rows()
+
+
+def stream_hour_counts_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).hour_counts_on_time()
+
+
+def stream_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).late_events(3600)
+
+
+def stream_arrival_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).arrival_lag_profile()
+
+
+def stream_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.ads_conversion_funnel(_ingested_feed(spark, source_dir).global_day_rows())
+
+
+def stream_user_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).user_day_rows()
+
+
+def stream_hourly_top_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingested_feed(spark, source_dir).hourly_top_items(5)

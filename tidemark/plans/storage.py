@@ -109,6 +109,29 @@ def replace_table(df: DataFrame, table: str, partition_by: tuple[str, ...] = ())
             return target
 
 
+def commit_version(df: DataFrame, table: str, version: int) -> bool:
+    """Commit ``df`` as version ``version`` of ``table`` unless it exists.
+
+    Used by streaming upserts: version ``n + 1`` holds the table after
+    micro-batch ``n``, so replaying a batch finds its version and stops.
+    """
+    spark = df.sparkSession
+    files = _Files(spark, table)
+    target = f"{table}/v={version}"
+    if files.exists(target):
+        return False
+    files.mkdirs(table)
+    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    return files.rename(staging, target)
+
+
+def version_before(spark: SparkSession, table: str, version: int) -> str | None:
+    """Folder of the newest committed version below ``version``, if any."""
+    older = [v for v in _versions(_Files(spark, table), table) if v < version]
+    return f"{table}/v={older[-1]}" if older else None
+
+
 def append_batch(
     df: DataFrame, table: str, batch_id: str, partition_by: tuple[str, ...] = ()
 ) -> bool:

@@ -72,4 +72,31 @@ tenure AS (
     SELECT user_id, total_buy_cnt,
            CASE WHEN first_active_date <= DATE '2017-11-27' THEN 'existing' ELSE 'new' END AS user_type
     FROM lifecycle
+),
+feed_ranked AS (
+    SELECT *, lower(behavior_type) AS bt,
+           row_number() OVER (PARTITION BY user_id, item_id, category_id, lower(behavior_type), time_stamp ORDER BY arrival_ts, behavior_type) AS copy
+    FROM behavior_feed
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
+      AND behavior_type IS NOT NULL AND time_stamp BETWEEN 1511539200 AND 1512316799
+),
+feed_events AS (
+    SELECT user_id, item_id, category_id, bt AS behavior_type,
+           make_timestamp((time_stamp + 28800) * 1000000) AS event_time,
+           CAST(make_timestamp((time_stamp + 28800) * 1000000) AS DATE) AS event_date,
+           CAST(hour(make_timestamp((time_stamp + 28800) * 1000000)) AS INTEGER) AS event_hour,
+           CAST(bt = 'pv' AS TINYINT) AS is_pv, CAST(bt = 'cart' AS TINYINT) AS is_cart,
+           CAST(bt = 'fav' AS TINYINT) AS is_fav, CAST(bt = 'buy' AS TINYINT) AS is_buy,
+           arrival_ts AS first_arrival_ts, time_stamp
+    FROM feed_ranked WHERE copy = 1
+),
+feed_user_day AS (
+    SELECT user_id, event_date, CAST(sum(is_pv) AS BIGINT) AS pv_cnt, CAST(sum(is_cart) AS BIGINT) AS cart_cnt,
+           CAST(sum(is_fav) AS BIGINT) AS fav_cnt, CAST(sum(is_buy) AS BIGINT) AS buy_cnt, CAST(count(*) AS BIGINT) AS behavior_cnt
+    FROM feed_events GROUP BY user_id, event_date
+),
+feed_global_day AS (
+    SELECT event_date, CAST(sum(pv_cnt) AS BIGINT) AS pv_total, CAST(count(*) AS BIGINT) AS dau_total,
+           CAST(sum(cart_cnt) AS BIGINT) AS cart_total, CAST(sum(fav_cnt) AS BIGINT) AS fav_total, CAST(sum(buy_cnt) AS BIGINT) AS buy_total
+    FROM feed_user_day GROUP BY event_date
 )
