@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_ntz() -> Column:
+    """The Unix epoch as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +51,7 @@ def local_time(epoch_seconds: Column | str, tz: str) -> Column:
     Independent of the session time zone: the seconds are added to the
     zone-less epoch, then converted from UTC to ``tz``.
     """
-    utc = F.timestamp_add("SECOND", _col(epoch_seconds), _EPOCH_NTZ)
+    utc = F.timestamp_add("SECOND", _col(epoch_seconds), epoch_ntz())
     if tz in ("UTC", "+00:00", "Z"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

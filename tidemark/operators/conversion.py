@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import ratio, seconds_between
 
-_STAGE_ORDER = F.when(F.col("stage") == "pv", 0).when(F.col("stage") == "cart_fav", 1).otherwise(2)
+
+
+def _stage_order() -> F.Column:
+    return F.when(F.col("stage") == "pv", 0).when(F.col("stage") == "cart_fav", 1).otherwise(2)
 
 
 def _time_if(cond) -> F.Column:
@@ -26,12 +29,12 @@ def _is(code: str) -> F.Column:
 def funnel_dropoff(funnel: DataFrame) -> DataFrame:
     """Each funnel stage over the previous one, the loss, and the worst step."""
     # Three rows: a single-partition window is by design here.
-    ordered = Window.orderBy(_STAGE_ORDER)
+    ordered = Window.orderBy(_stage_order())
     steps = funnel.select(
         "stage",
         "value",
         ratio("value", F.lag("value").over(ordered)).alias("step_rate"),
-        _STAGE_ORDER.alias("_pos"),
+        _stage_order().alias("_pos"),
     )
     worst = steps.where(F.col("_pos") > 0).select(F.min("step_rate")).scalar()
     return steps.select(
