@@ -75,9 +75,9 @@ def test_upserts_touch_only_affected_rows(spark, data_dir, scratch):
     log = read_behavior_log(spark, f"{src}/behavior_log.parquet")
     lines = read_log_lines(spark, f"{src}/log_lines.parquet")
     incremental.create_fact(log, CFG, fact_table)
-    storage.replace_table(summaries.dws_user_day(clean.events(log, CFG)), ud_table)
-    storage.replace_table(summaries.dws_user_lifecycle(storage.read_table(spark, ud_table)), lc_table)
-    old_ud = {(r.user_id, r.event_date): r for r in storage.read_table(spark, ud_table).collect()}
+    incremental.create_user_day(clean.events(log, CFG), ud_table)
+    storage.replace_table(summaries.dws_user_lifecycle(incremental.read_user_day(spark, ud_table)), lc_table)
+    old_ud = {(r.user_id, r.event_date): r for r in incremental.read_user_day(spark, ud_table).collect()}
     delivery = incremental.load_delivery(lines)
     incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
     for _ in range(2):
@@ -85,7 +85,7 @@ def test_upserts_touch_only_affected_rows(spark, data_dir, scratch):
         incremental.upsert_lifecycle(spark, delivery, CFG, ud_table, lc_table)
     both = log.select(*clean.RAW_COLUMNS).unionByName(delivery.select(*clean.RAW_COLUMNS))
     expected_ud = summaries.dws_user_day(clean.events(both, CFG))
-    got_ud = storage.read_table(spark, ud_table)
+    got_ud = incremental.read_user_day(spark, ud_table)
     assert sorted(got_ud.collect()) == sorted(expected_ud.collect())
     expected_lc = summaries.dws_user_lifecycle(expected_ud)
     assert sorted(storage.read_table(spark, lc_table).collect()) == sorted(expected_lc.collect())

@@ -6,6 +6,7 @@ from tidemark.functions.columns import (
     local_time,
     ratio,
     seconds_between,
+    totals,
 )
 
-__all__ = ["exact_ge", "exact_lt", "local_time", "ratio", "seconds_between"]
+__all__ = ["exact_ge", "exact_lt", "local_time", "ratio", "seconds_between", "totals"]

@@ -5,7 +5,7 @@ All of these stay JVM-side and inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 def epoch_ntz() -> Column:
@@ -60,3 +60,14 @@ def local_time(epoch_seconds: Column | str, tz: str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, both ``timestamp_ntz``."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
+
+
+def totals(df: DataFrame, **aggregates: Column) -> dict[str, Column]:
+    """Grand totals of ``df`` as constants usable in its own expressions.
+
+    All totals come from one scalar subquery (a struct), which Spark runs
+    once, so asking for several totals of a frame reads it once more, not
+    once per total.
+    """
+    one = df.select(F.struct(*[agg.alias(name) for name, agg in aggregates.items()])).scalar()
+    return {name: one.getField(name) for name in aggregates}

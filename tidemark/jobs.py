@@ -372,12 +372,12 @@ def user_day_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     user_day_table = f"{root}/dws_user_day"
     raw = raw_log(spark, source_dir)
     incremental.create_fact(raw, CFG, fact_table)
-    storage.replace_table(summaries.dws_user_day(clean.events(raw, CFG)), user_day_table)
+    incremental.create_user_day(clean.events(raw, CFG), user_day_table)
     lines = _lines(spark, source_dir)
     delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
     incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
-    path = incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
-    return spark.read.parquet(path)
+    incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
+    return incremental.read_user_day(spark, user_day_table)
 
 
 def user_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,10 +387,10 @@ def user_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     lifecycle_table = f"{root}/dws_user_lifecycle"
     raw = raw_log(spark, source_dir)
     incremental.create_fact(raw, CFG, fact_table)
-    user_day = summaries.dws_user_day(clean.events(raw, CFG))
-    storage.replace_table(user_day, user_day_table)
+    incremental.create_user_day(clean.events(raw, CFG), user_day_table)
     storage.replace_table(
-        summaries.dws_user_lifecycle(storage.read_table(spark, user_day_table)), lifecycle_table
+        summaries.dws_user_lifecycle(incremental.read_user_day(spark, user_day_table)),
+        lifecycle_table,
     )
     lines = _lines(spark, source_dir)
     delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import ratio, seconds_between
+from tidemark.functions import ratio, seconds_between, totals
 
 
 
@@ -36,7 +36,7 @@ def funnel_dropoff(funnel: DataFrame) -> DataFrame:
         ratio("value", F.lag("value").over(ordered)).alias("step_rate"),
         _stage_order().alias("_pos"),
     )
-    worst = steps.where(F.col("_pos") > 0).select(F.min("step_rate")).scalar()
+    worst = totals(steps.where(F.col("_pos") > 0), worst=F.min("step_rate"))["worst"]
     return steps.select(
         "stage",
         "value",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import exact_ge, exact_lt, ratio
+from tidemark.functions import exact_ge, exact_lt, ratio, totals
 
 
 def key_totals(day_table: DataFrame, key: str) -> DataFrame:
@@ -17,10 +17,10 @@ def key_totals(day_table: DataFrame, key: str) -> DataFrame:
 
 def item_long_tail(item_day: DataFrame) -> DataFrame:
     """Items per buy count, with cumulative shares of items and buys from the top down."""
-    totals = key_totals(item_day, "item_id")
-    all_items = totals.select(F.count("*")).scalar()
-    all_buys = totals.select(F.sum("buy_cnt")).scalar()
-    histogram = totals.groupBy("buy_cnt").agg(F.count("*").alias("item_cnt"))
+    per_item = key_totals(item_day, "item_id")
+    t = totals(per_item, items=F.count("*"), buys=F.sum("buy_cnt"))
+    all_items, all_buys = t["items"], t["buys"]
+    histogram = per_item.groupBy("buy_cnt").agg(F.count("*").alias("item_cnt"))
     # One row per distinct buy count, a small table: ordering it whole is by design.
     from_top = Window.orderBy(F.desc("buy_cnt")).rowsBetween(Window.unboundedPreceding, 0)
     return histogram.select(
@@ -38,13 +38,12 @@ def high_traffic_low_conversion(day_table: DataFrame, key: str, rate_name: str)
 
     Both tests are exact: cross-multiplied in 38-digit decimals.
     """
-    totals = key_totals(day_table, key)
-    keys = totals.select(F.count("*")).scalar()
-    all_pv = totals.select(F.sum("pv_cnt")).scalar()
-    all_buy = totals.select(F.sum("buy_cnt")).scalar()
+    per_key = key_totals(day_table, key)
+    t = totals(per_key, keys=F.count("*"), pv=F.sum("pv_cnt"), buy=F.sum("buy_cnt"))
+    keys, all_pv, all_buy = t["keys"], t["pv"], t["buy"]
     busy = exact_ge("pv_cnt", F.lit(1), all_pv, keys)
     weak = exact_lt("buy_cnt", "pv_cnt", all_buy, all_pv)
-    return totals.where((all_pv > 0) & (F.col("pv_cnt") > 0) & busy & weak).select(
+    return per_key.where((all_pv > 0) & (F.col("pv_cnt") > 0) & busy & weak).select(
         key, "pv_cnt", "buy_cnt", ratio("buy_cnt", "pv_cnt").alias(rate_name)
     )
 

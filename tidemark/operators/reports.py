@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import ratio
+from tidemark.functions import ratio, totals
 
 
 def ads_global_trend(global_day: DataFrame) -> DataFrame:
@@ -103,11 +103,15 @@ def with_rfm_flags(users: DataFrame, as_of: dt.date, recent_days: int = 1) -> Da
     """Add ``r_high``, ``f_high`` and ``m_high`` to a per-user table.
 
     F and M compare with the all-user means exactly, as ``value * users >=
-    total``; the three totals are scalar subqueries, each computed once.
+    total``; the three totals come from one scalar subquery.
     """
-    users_n = users.select(F.count("*")).scalar()
-    actions = users.select(F.sum("total_behavior_cnt")).scalar()
-    buys = users.select(F.sum("total_buy_cnt")).scalar()
+    t = totals(
+        users,
+        users=F.count("*"),
+        actions=F.sum("total_behavior_cnt"),
+        buys=F.sum("total_buy_cnt"),
+    )
+    users_n, actions, buys = t["users"], t["actions"], t["buys"]
 
     def at_least_mean(value: str, total) -> F.Column:
         wide = "decimal(38,0)"
@@ -188,7 +192,7 @@ def _share_report(day_table: DataFrame, key: str) -> DataFrame:
     per_key = day_table.groupBy(key).agg(
         F.sum("pv_cnt").alias("pv_cnt"), F.sum("buy_cnt").alias("buy_cnt")
     )
-    total = per_key.select(F.sum("buy_cnt")).scalar()
+    total = totals(per_key, buys=F.sum("buy_cnt"))["buys"]
     return per_key.withColumn("buy_share", ratio("buy_cnt", total))
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import totals
+
 LG_CONFIG_K = 16
 
 
@@ -60,7 +62,7 @@ def heavy_hitter_items(events: DataFrame, share: float = 0.001) -> DataFrame:
     views = events.where(F.col("is_pv") == 1).groupBy("item_id").agg(
         F.count("*").alias("approx_pv_cnt")
     )
-    total = views.select(F.sum("approx_pv_cnt")).scalar()
+    total = totals(views, views=F.sum("approx_pv_cnt"))["views"]
     # share as an exact fraction: count / total >= num / den.
     den = 10**9
     num = round(share * den)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import ratio
+from tidemark.functions import ratio, totals
 from tidemark.operators.reports import retention_by_lag
 
 PROMO_PHASES = ("warm_up", "peak")
@@ -24,8 +24,8 @@ def hourly_profile(hour_day: DataFrame) -> DataFrame:
         F.sum("fav_cart_cnt").alias("fav_cart_cnt"),
         F.sum("buy_cnt").alias("buy_cnt"),
     )
-    all_pv = per_hour.select(F.sum("pv_cnt")).scalar()
-    all_buy = per_hour.select(F.sum("buy_cnt")).scalar()
+    t = totals(per_hour, pv=F.sum("pv_cnt"), buy=F.sum("buy_cnt"))
+    all_pv, all_buy = t["pv"], t["buy"]
     # At most 24 rows: a single-partition window here is by design.
     by_views = Window.orderBy(F.desc("pv_cnt"))
     return per_hour.select(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import ratio, seconds_between
+from tidemark.functions import ratio, seconds_between, totals
 from tidemark.operators import reports
 
 
@@ -15,7 +15,7 @@ def repeat_buyers(lifecycle: DataFrame) -> DataFrame:
     """Users, buys and share of all buys for users with 0, 1 and 2+ buys."""
     buys = F.col("total_buy_cnt")
     bucket = F.when(buys == 0, "0").when(buys == 1, "1").otherwise("2+")
-    total = lifecycle.select(F.sum("total_buy_cnt")).scalar()
+    total = totals(lifecycle, buys=F.sum("total_buy_cnt"))["buys"]
     return (
         lifecycle.groupBy(bucket.alias("buyer_bucket"))
         .agg(F.count("*").alias("user_cnt"), F.sum("total_buy_cnt").alias("buy_cnt"))
@@ -42,8 +42,8 @@ def new_user_conversion(lifecycle: DataFrame) -> DataFrame:
 
 def segment_contribution(rfm_model: DataFrame) -> DataFrame:
     """Each RFM segment's share of users and of buys (buys stand in for revenue)."""
-    users = rfm_model.select(F.sum("user_cnt")).scalar()
-    buys = rfm_model.select(F.sum("buy_cnt")).scalar()
+    t = totals(rfm_model, users=F.sum("user_cnt"), buys=F.sum("buy_cnt"))
+    users, buys = t["users"], t["buys"]
     return rfm_model.select(
         "segment",
         "user_cnt",

@@ -26,7 +26,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.config import WarehouseConfig
 from tidemark.operators import clean, summaries
 from tidemark.plans import storage
-from tidemark.schemas import EVENT_KEY, FACT, FACT_COLUMNS, RAW_COLUMNS
+from tidemark.schemas import (
+    EVENT_KEY,
+    FACT,
+    FACT_COLUMNS,
+    RAW_COLUMNS,
+    USER_DAY,
+    USER_DAY_COLUMNS,
+)
 from tidemark.sources.csv_text import delivery_counts, parse_log_lines, rejected_log_lines
 
 log = logging.getLogger(__name__)
@@ -101,28 +108,47 @@ def merge_delivery(
     return storage.append_batch(rows, fact_table, batch_id, partition_by=("event_date",))
 
 
+def create_user_day(events: DataFrame, user_day_table: str) -> None:
+    """Store the user-day summary partitioned by day, each day versioned."""
+    rows = summaries.dws_user_day(events).select(*USER_DAY.fieldNames())
+    storage.commit_partitions(rows, user_day_table, "event_date", 1)
+
+
+def read_user_day(spark: SparkSession, user_day_table: str) -> DataFrame:
+    """The current user-day summary."""
+    return storage.read_partitioned(spark, user_day_table, "event_date", USER_DAY).select(
+        *USER_DAY_COLUMNS
+    )
+
+
 def upsert_user_day(
     spark: SparkSession,
     delivery_raw: DataFrame,
     cfg: WarehouseConfig,
     fact_table: str,
     user_day_table: str,
-) -> str:
+) -> int:
     """Recompute the user-days a delivery touches from the merged fact table.
 
-    Other rows are carried over unchanged; the result is committed as a new
-    version of the user-day table.
+    Only the days the delivery touches are rewritten, each as a new version
+    of its partition; rows of untouched users on those days are carried over.
+    Returns the committed version.
     """
     touched = (
         clean.events(delivery_raw.select(*RAW_COLUMNS), cfg)
         .select("user_id", "event_date")
         .distinct()
     )
+    # One row per day of the window: the list of days to rewrite.
+    days = [r["event_date"] for r in touched.select("event_date").distinct().collect()]
     fact = read_fact(spark, fact_table)
     recomputed = summaries.dws_user_day(fact.join(touched, ["user_id", "event_date"], "left_semi"))
-    old = storage.read_table(spark, user_day_table)
+    old = read_user_day(spark, user_day_table).where(F.col("event_date").isin(days))
     kept = old.join(touched, ["user_id", "event_date"], "left_anti")
-    return storage.replace_table(kept.unionByName(recomputed), user_day_table)
+    version = storage.committed_version(spark, user_day_table) + 1
+    rows = kept.unionByName(recomputed).select(*USER_DAY.fieldNames())
+    storage.commit_partitions(rows, user_day_table, "event_date", version)
+    return version
 
 
 def upsert_lifecycle(
@@ -134,7 +160,7 @@ def upsert_lifecycle(
 ) -> str:
     """Recompute the lifecycle of users a delivery touches from the user-day table."""
     touched = clean.events(delivery_raw.select(*RAW_COLUMNS), cfg).select("user_id").distinct()
-    user_day = storage.read_table(spark, user_day_table)
+    user_day = read_user_day(spark, user_day_table)
     recomputed = summaries.dws_user_lifecycle(user_day.join(touched, "user_id", "left_semi"))
     old = storage.read_table(spark, lifecycle_table)
     kept = old.join(touched, "user_id", "left_anti")

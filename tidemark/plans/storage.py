@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -167,3 +168,82 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.option("basePath", table).parquet(f"{table}/batch=*")
+
+
+# Date-partitioned tables with per-partition versions -------------------------
+#
+# Layout: ``<table>/<col>=<value>/v=<n>/part-*.parquet`` plus commit markers
+# ``<table>/_commits/v=<n>``. A write of version n rewrites only the partition
+# values present in its data, then adds the marker; readers take, per
+# partition value, the newest version at or below the newest marker. So a
+# commit shows up whole, untouched partitions are never rewritten, and a
+# rerun of version n finds each piece already in place.
+
+
+def _committed(files: _Files, table: str) -> int:
+    names = files.children(f"{table}/_commits")
+    done = [int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()]
+    return max(done) if done else 0
+
+
+def partition_paths(spark: SparkSession, table: str, column: str, upto: int | None = None) -> list[str]:
+    """Folders holding the current rows of each partition value of ``table``."""
+    files = _Files(spark, table)
+    newest = _committed(files, table)
+    if upto is not None:
+        newest = min(newest, upto)
+    paths = []
+    for part in files.children(table):
+        if not part.startswith(f"{column}="):
+            continue
+        versions = [
+            int(v[2:])
+            for v in files.children(f"{table}/{part}")
+            if v.startswith("v=") and v[2:].isdigit() and int(v[2:]) <= newest
+        ]
+        if versions:
+            paths.append(f"{table}/{part}/v={max(versions)}")
+    return paths
+
+
+def read_partitioned(spark: SparkSession, table: str, column: str, schema, upto: int | None = None) -> DataFrame:
+    """Current rows of a partition-versioned table (``schema`` includes ``column``).
+
+    The folders are read with the table as base path, so Spark takes the
+    partition value (and the version) from the folder names.
+    """
+    paths = partition_paths(spark, table, column, upto)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    with_version = StructType(schema.fields + [StructField("v", IntegerType())])
+    return (
+        spark.read.schema(with_version)
+        .option("basePath", table)
+        .parquet(*paths)
+        .select(*schema.fieldNames())
+    )
+
+
+def commit_partitions(df: DataFrame, table: str, column: str, version: int) -> bool:
+    """Write ``df`` as version ``version`` of the partitions it holds; True if newly committed."""
+    spark = df.sparkSession
+    files = _Files(spark, table)
+    marker = f"{table}/_commits/v={version}"
+    if files.exists(marker):
+        return False
+    files.mkdirs(f"{table}/_commits")
+    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+    for part in files.children(staging):
+        target = f"{table}/{part}/v={version}"
+        # A restart finds pieces an earlier attempt placed; their rows are the same.
+        if part.startswith(f"{column}=") and not files.exists(target):
+            files.mkdirs(f"{table}/{part}")
+            files.rename(f"{staging}/{part}", target)
+    files.mkdirs(f"{staging}-marker")
+    return files.rename(f"{staging}-marker", marker)
+
+
+def committed_version(spark: SparkSession, table: str) -> int:
+    """Newest committed version of a partition-versioned table (0 if none)."""
+    return _committed(_Files(spark, table), table)

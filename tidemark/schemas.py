@@ -61,3 +61,16 @@ FACT = StructType(
 
 FACT_COLUMNS = tuple(f.name for f in FACT.fields)
 EVENT_KEY = ("user_id", "item_id", "category_id", "behavior_type", "event_time")
+
+USER_DAY = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("pv_cnt", LongType()),
+        StructField("cart_cnt", LongType()),
+        StructField("fav_cnt", LongType()),
+        StructField("buy_cnt", LongType()),
+        StructField("behavior_cnt", LongType()),
+        StructField("event_date", DateType()),
+    ]
+)
+USER_DAY_COLUMNS = ("user_id", "event_date", "pv_cnt", "cart_cnt", "fav_cnt", "buy_cnt", "behavior_cnt")
