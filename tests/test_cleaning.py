@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.helpers import normalise
 from tidemark import schemas
 from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.functions import ratio
@@ -150,3 +151,29 @@ def test_duplicates_and_repartitioning_change_nothing(spark, data_dir):
         return {k: sorted(v.collect()) for k, v in out.items()}
 
     assert reports_of(log) == reports_of(doubled)
+
+
+def test_csv_files_read_like_delivered_lines(spark, scratch):
+    from tidemark.sources.csv_text import read_csv_deliveries
+
+    # Made-up delivery file with a header, a short line, a bad id and a CRLF ending.
+    text = (
+        "user_id,item_id,category_id,behavior_type,time_stamp\n"
+        "1,2,3,pv,1511539200\n"
+        "4,5,6,buy\n"
+        "x,8,9,cart,1511539300\r\n"
+        "10,11,12,\\N,1511539400\n"
+    )
+    with open(f"{scratch}/delivery_0001.csv", "w", newline="") as fh:
+        fh.write(text)
+    loaded, rejected = read_csv_deliveries(spark, scratch)
+    rows = normalise(tuple(r)[2:] for r in loaded.collect())
+    assert rows == normalise(
+        [
+            (None, None, None, "behavior_type", None),
+            (1, 2, 3, "pv", 1511539200),
+            (None, 8, 9, "cart", 1511539300),
+            (10, 11, 12, None, 1511539400),
+        ]
+    )
+    assert [r.line for r in rejected.collect()] == ["4,5,6,buy"]

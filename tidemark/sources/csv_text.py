@@ -2,14 +2,13 @@
 
 Two entry points: ``parse_log_lines`` splits lines that are already a table
 (file, line number, text), and ``read_csv_deliveries`` reads delivered files
-straight from storage with Spark's CSV reader and an explicit schema.
+straight from storage as text lines and applies the same rules.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark import schemas
 
@@ -88,40 +87,22 @@ def raw_rows(loaded: DataFrame) -> DataFrame:
     return loaded.select(*schemas.RAW_COLUMNS)
 
 
-_CSV_TEXT = StructType(
-    [StructField(name, StringType()) for name in schemas.RAW_COLUMNS]
-    + [StructField("_corrupt", StringType())]
-)
-
-
 def read_csv_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read delivered CSV files; return (loaded rows, rejected lines).
 
-    Fields are read as text with an explicit schema, then typed with the same
-    rules as ``parse_log_lines``. Lines with a wrong number of fields land in
-    the rejected frame with their file name.
+    Files are read as text split on ``\n`` only, so a trailing carriage
+    return stays on its line and is dropped by the same rules that
+    ``parse_log_lines`` applies. Line numbers are not known to a
+    distributed text scan, so ``line_no`` is NULL; ``file_name`` traces each
+    row to its file.
     """
-    text = (
-        spark.read.schema(_CSV_TEXT)
-        .option("header", "false")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_path"))
-    )
-    typed = text.where(F.col("_corrupt").isNull()).select(
-        "file_name",
-        *[
-            (
-                F.when(F.col(c).isin("", "\\N"), None).otherwise(F.col(c))
-                if c == "behavior_type"
-                else _as_long(F.when(F.col(c) != "\\N", F.col(c)))
-            ).alias(c)
-            for c in schemas.RAW_COLUMNS
-        ],
-    )
-    rejected = text.where(F.col("_corrupt").isNotNull()).select(
-        "file_name", F.col("_corrupt").alias("line"), F.lit("field_count").alias("reason")
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast("long").alias("line_no"),
+            F.col("value").alias("line"),
+        )
     )
-    return typed, rejected
+    return parse_log_lines(lines), rejected_log_lines(lines)
