@@ -8,8 +8,8 @@ import pytest
 from tidemark import jobs
 
 BATCH = [
-    "dws_user_day",
-    "dws_global_day",
+    "user_level_funnel",
+    "hour_of_day_conversion",
     "ads_user_retention",
     "ads_category",
     "ads_item",
@@ -42,11 +42,11 @@ def test_sketches_skip_the_dedup_shuffle(spark, data_dir):
 
 
 def test_summary_scan_reads_only_raw_columns(spark, data_dir):
-    plan = plan_of(jobs.dws_hour_day(spark, f"{data_dir}/sf0.001"))
+    plan = plan_of(jobs.hourly_profile(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,category_id:bigint,behavior_type:string,time_stamp:bigint>" in plan
 
 
 def test_no_single_partition_exchange_over_events(spark, data_dir):
-    for name in ("dws_user_day", "ads_user_retention", "user_sessions", "first_purchase_delay"):
+    for name in ("user_level_funnel", "ads_user_retention", "user_sessions", "first_purchase_delay"):
         plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
         assert "SinglePartition" not in plan, name

@@ -85,32 +85,43 @@ def log_prefix_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 # Summaries ------------------------------------------------------------------
 
 
+def _summary(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return _summaries(spark, source_dir)[name]
+
+
+def _stored_summary(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Write one summary table (replacing any earlier version) and read it back."""
+    root = storage.new_run_folder(spark, name)
+    path = storage.replace_table(_summary(spark, source_dir, name), f"{root}/{name}")
+    return spark.read.parquet(path)
+
+
 def dws_user_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_user_day"]
+    return _stored_summary(spark, source_dir, "dws_user_day")
 
 
 def dws_global_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_global_day"]
+    return _stored_summary(spark, source_dir, "dws_global_day")
 
 
 def dws_item_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_item_day"]
+    return _stored_summary(spark, source_dir, "dws_item_day")
 
 
 def dws_category_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_category_day"]
+    return _stored_summary(spark, source_dir, "dws_category_day")
 
 
 def dws_hour_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_hour_day"]
+    return _stored_summary(spark, source_dir, "dws_hour_day")
 
 
 def dws_user_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_user_lifecycle"]
+    return _stored_summary(spark, source_dir, "dws_user_lifecycle")
 
 
 def dws_user_retention_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summaries(spark, source_dir)["dws_user_retention_base"]
+    return _stored_summary(spark, source_dir, "dws_user_retention_base")
 
 
 # Reports --------------------------------------------------------------------
@@ -250,17 +261,17 @@ def daily_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return traffic.retention_curve(dws_user_retention_base(spark, source_dir), CFG.end_date, 8)
+    return traffic.retention_curve(_summary(spark, source_dir, "dws_user_retention_base"), CFG.end_date, 8)
 
 
 def new_user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.new_user_cohort_retention(
-        dws_user_retention_base(spark, source_dir), CFG.end_date, 8
+        _summary(spark, source_dir, "dws_user_retention_base"), CFG.end_date, 8
     )
 
 
 def daily_new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
-    return traffic.daily_new_vs_returning(dws_user_retention_base(spark, source_dir))
+    return traffic.daily_new_vs_returning(_summary(spark, source_dir, "dws_user_retention_base"))
 
 
 def rfm_by_user_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,7 +281,9 @@ def rfm_by_user_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_behavior_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users.segment_behavior_mix(dws_user_day(spark, source_dir), CFG.as_of, CFG.recent_days)
+    return users.segment_behavior_mix(
+        _summary(spark, source_dir, "dws_user_day"), CFG.as_of, CFG.recent_days
+    )
 
 
 def top_items_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,7 +315,7 @@ def session_summary_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suspect_crawler_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users.suspect_crawler_users(dws_user_day(spark, source_dir), 1000)
+    return users.suspect_crawler_users(_summary(spark, source_dir, "dws_user_day"), 1000)
 
 
 def repeat_purchase_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,7 +343,7 @@ def user_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_level_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return traffic.user_level_funnel(dws_user_day(spark, source_dir))
+    return traffic.user_level_funnel(_summary(spark, source_dir, "dws_user_day"))
 
 
 # CSV deliveries and incremental merges --------------------------------------
@@ -444,7 +457,7 @@ def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame
 
 def churn_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     scored, auc = models.churn_prediction_model(
-        dws_user_day(spark, source_dir), CFG.start_date, CFG.end_date
+        _summary(spark, source_dir, "dws_user_day"), CFG.start_date, CFG.end_date
     )
     log.info("churn: held-out AUC %.4f", auc)
     return scored
