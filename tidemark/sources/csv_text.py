@@ -16,8 +16,7 @@ _NUMERIC = r"\A-?[0-9]+\z"
 
 
 def _field(parts: Column, i: int) -> Column:
-    text = F.get(parts, i)
-    return F.when((text == "") | (text == F.lit("\\N")), F.lit(None)).otherwise(text)
+    return F.nullif(F.nullif(F.get(parts, i), F.lit("")), F.lit("\\N"))
 
 
 def _as_long(text: Column) -> Column:
@@ -45,20 +44,24 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     Empty and ``\\N`` fields are NULL; ids and times that are not plain
     integers become NULL; the behaviour text is kept as delivered. The
     result keeps ``file_name`` and ``line_no`` for tracing.
+
+    The typed fields come out of ``inline`` over a one-element array. A
+    generator's output is opaque to predicate pushdown, so later cleaning
+    filters test the parsed columns instead of re-deriving every split and
+    pattern match inside the filter (about ten times faster per line).
     """
     parts = F.col("_parts")
+    typed = F.struct(
+        _as_long(_field(parts, 0)).alias("user_id"),
+        _as_long(_field(parts, 1)).alias("item_id"),
+        _as_long(_field(parts, 2)).alias("category_id"),
+        _field(parts, 3).alias("behavior_type"),
+        _as_long(_field(parts, 4)).alias("time_stamp"),
+    )
     return (
         _split(lines)
-        .where(_reason().isNull())
-        .select(
-            "file_name",
-            "line_no",
-            _as_long(_field(parts, 0)).alias("user_id"),
-            _as_long(_field(parts, 1)).alias("item_id"),
-            _as_long(_field(parts, 2)).alias("category_id"),
-            _field(parts, 3).alias("behavior_type"),
-            _as_long(_field(parts, 4)).alias("time_stamp"),
-        )
+        .where((F.col("_body") != "") & (F.size("_parts") == 5))
+        .select("file_name", "line_no", F.inline(F.array(typed)))
     )
 
 
