@@ -96,3 +96,13 @@ def test_upserts_touch_only_affected_rows(spark, data_dir, scratch):
     for r in got_ud.collect():
         if (r.user_id, r.event_date) not in touched:
             assert old_ud[(r.user_id, r.event_date)] == r
+
+
+def test_publish_with_display_labels(spark, data_dir, scratch):
+    log = read_behavior_log(spark, f"{data_dir}/sf0.001/behavior_log.parquet")
+    fact = spark.read.parquet(warehouse.write_fact(log, CFG, scratch))
+    paths = warehouse.refresh_summaries(spark, fact, scratch)
+    warehouse.publish_reports(spark, paths, CFG, {"ads_item": {"buy_share": "Share of buys"}})
+    assert spark.table("ads_item").columns == ["item_id", "pv_cnt", "buy_cnt", "Share of buys"]
+    warehouse.publish_reports(spark, paths, CFG)
+    assert spark.table("ads_item").columns[-1] == "buy_share"

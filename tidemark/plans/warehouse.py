@@ -9,6 +9,7 @@ views over the stored summaries, computed when read.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +103,22 @@ def refresh_summaries(spark: SparkSession, fact: DataFrame, root: str) -> dict[s
 
 
 def publish_reports(
-    spark: SparkSession, summary_paths: dict[str, str], cfg: WarehouseConfig
+    spark: SparkSession,
+    summary_paths: dict[str, str],
+    cfg: WarehouseConfig,
+    labels: Mapping[str, Mapping[str, str]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Register the eight reports as views over the stored summaries."""
+    """Register the eight reports as views over the stored summaries.
+
+    ``labels`` optionally maps a view name to display names for its columns
+    (for a BI tool); by default the views keep the plain column names.
+    Republishing replaces the views.
+    """
     stored = {name: spark.read.parquet(path) for name, path in summary_paths.items()}
     views = report_plans(stored, cfg)
     for name, df in views.items():
+        if labels and name in labels:
+            df = df.withColumnsRenamed(dict(labels[name]))
         df.createOrReplaceTempView(name)
     return views
 
