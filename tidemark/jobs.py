@@ -306,12 +306,16 @@ def item_behavior_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.item_behavior_totals(clean_events(spark, source_dir))
 
 
-def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def _sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.user_sessions(clean_events(spark, source_dir), 1800)
 
 
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sessions(spark, source_dir).drop("intent_cnt")
+
+
 def session_summary_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users.session_summary_daily(user_sessions(spark, source_dir))
+    return users.session_summary_daily(_sessions(spark, source_dir))
 
 
 def suspect_crawler_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,3 +517,19 @@ def stream_user_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_hourly_top_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ingested_feed(spark, source_dir).hourly_top_items(5)
+
+
+
+# Further behaviour analyses --------------------------------------------------
+
+
+def return_interval_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.return_interval_profile(_summary(spark, source_dir, "dws_user_retention_base"))
+
+
+def category_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.category_hour_heatmap(clean_events(spark, source_dir))
+
+
+def session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.session_funnel(_sessions(spark, source_dir))

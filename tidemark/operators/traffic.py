@@ -191,3 +191,30 @@ def user_level_funnel(user_day: DataFrame) -> DataFrame:
         .withColumn("intent_rate", ratio("intenders", "viewers"))
         .withColumn("buy_rate", ratio("buyers", "viewers"))
     )
+
+
+def return_interval_profile(base: DataFrame) -> DataFrame:
+    """Days between a user's consecutive active days: pairs per gap and share of all pairs.
+
+    The per-user ordering sees at most one row per day of the window.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("login_date")
+    gaps = base.select(
+        F.datediff("login_date", F.lag("login_date").over(by_day)).alias("gap_days")
+    ).where(F.col("gap_days").isNotNull())
+    per_gap = gaps.groupBy("gap_days").agg(F.count("*").alias("pair_cnt"))
+    total = totals(per_gap, pairs=F.sum("pair_cnt"))["pairs"]
+    return per_gap.select(
+        F.col("gap_days").cast("int").alias("gap_days"),
+        "pair_cnt",
+        ratio("pair_cnt", total).alias("pair_share"),
+    )
+
+
+def category_hour_heatmap(events: DataFrame) -> DataFrame:
+    """Per category and local hour of day: views, buys, distinct buyers, buys per view."""
+    return events.groupBy("category_id", "event_hour").agg(
+        F.sum(F.col("is_pv").cast("long")).alias("pv_cnt"),
+        F.sum(F.col("is_buy").cast("long")).alias("buy_cnt"),
+        F.count_distinct(F.when(F.col("is_buy") == 1, F.col("user_id"))).alias("buyers"),
+    ).withColumn("conversion_rate", ratio("buy_cnt", "pv_cnt"))

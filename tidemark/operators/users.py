@@ -170,6 +170,7 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     per_second = events.groupBy("user_id", "event_time").agg(
         F.count("*").alias("_n"),
         F.sum(F.col("is_pv").cast("long")).alias("_pv"),
+        F.sum((F.col("is_cart") + F.col("is_fav")).cast("long")).alias("_intent"),
         F.sum(F.col("is_buy").cast("long")).alias("_buy"),
     )
     by_time = Window.partitionBy("user_id").orderBy("event_time")
@@ -185,6 +186,7 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.sum("_n").alias("event_cnt"),
         F.sum("_pv").alias("pv_cnt"),
         F.sum("_buy").alias("buy_cnt"),
+        F.sum("_intent").alias("intent_cnt"),
     ).drop("_session")
 
 
@@ -209,3 +211,21 @@ def session_summary_daily(sessions: DataFrame) -> DataFrame:
             "buying_sessions",
         )
     )
+
+
+def session_funnel(sessions: DataFrame) -> DataFrame:
+    """Per session start date: sessions that view, that cart or favourite, and that buy.
+
+    A session counts in every stage it reaches; rates are over viewing sessions.
+    """
+    return (
+        sessions.groupBy(F.to_date("session_start").alias("session_date"))
+        .agg(
+            F.count("*").alias("session_cnt"),
+            F.count_if(F.col("pv_cnt") > 0).cast("long").alias("viewing_sessions"),
+            F.count_if(F.col("intent_cnt") > 0).cast("long").alias("intent_sessions"),
+            F.count_if(F.col("buy_cnt") > 0).cast("long").alias("buying_sessions"),
+        )
+        .withColumn("intent_rate", ratio("intent_sessions", "viewing_sessions"))
+        .withColumn("buy_rate", ratio("buying_sessions", "viewing_sessions"))
+    )
