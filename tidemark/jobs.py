@@ -533,3 +533,7 @@ def category_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.session_funnel(_sessions(spark, source_dir))
+
+
+def item_repurchase_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.item_repurchase_cycle(clean_events(spark, source_dir))

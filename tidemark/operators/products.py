@@ -102,3 +102,26 @@ def repeat_purchase_items(events: DataFrame) -> DataFrame:
         )
         .where(F.col("buy_cnt") >= 2)
     )
+
+
+def item_repurchase_cycle(events: DataFrame) -> DataFrame:
+    """Per category: repeat buys of an item by the same user, and days between them.
+
+    Each buy after a user's earlier buy of the same item gives one interval,
+    credited to the category on the later buy. The per-pair ordering sees
+    one pair's buys only; the median is Spark's exact percentile.
+    """
+    buys = events.where(F.col("is_buy") == 1).select("user_id", "item_id", "category_id", "event_time")
+    by_time = Window.partitionBy("user_id", "item_id").orderBy("event_time")
+    gaps = buys.select(
+        "category_id",
+        F.timestamp_diff("SECOND", F.lag("event_time").over(by_time), F.col("event_time")).alias(
+            "seconds"
+        ),
+    ).where(F.col("seconds").isNotNull())
+    # Whole seconds first, days last: the median and mean stay exact until one division.
+    return gaps.groupBy("category_id").agg(
+        F.count("*").alias("repeat_cnt"),
+        (F.percentile("seconds", 0.5) / F.lit(86400.0)).alias("median_days"),
+        (F.avg("seconds") / F.lit(86400.0)).alias("mean_days"),
+    )
