@@ -537,3 +537,7 @@ def session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_repurchase_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.item_repurchase_cycle(clean_events(spark, source_dir))
+
+
+def crawler_excluded_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.crawler_excluded_daily_trend(_summary(spark, source_dir, "dws_user_day"), 1000)

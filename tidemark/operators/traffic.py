@@ -218,3 +218,40 @@ def category_hour_heatmap(events: DataFrame) -> DataFrame:
         F.sum(F.col("is_buy").cast("long")).alias("buy_cnt"),
         F.count_distinct(F.when(F.col("is_buy") == 1, F.col("user_id"))).alias("buyers"),
     ).withColumn("conversion_rate", ratio("buy_cnt", "pv_cnt"))
+
+
+def crawler_excluded_daily_trend(user_day: DataFrame, threshold: int = 1000) -> DataFrame:
+    """Daily traffic with and without accounts flagged as suspected crawlers.
+
+    A user is flagged, as in ``suspect_crawler_users``, when any one day holds
+    at least ``threshold`` views; all of that user's days are then excluded.
+    The flag is a max over the user's rows of the user-day table (at most one
+    row per day of the window, so a hot account is still a short group); the
+    per-day totals are then conditional sums, combined map-side.
+    """
+    flagged = F.max("pv_cnt").over(Window.partitionBy("user_id")) >= threshold
+    keep = F.col("_flagged") == F.lit(False)
+    per_day = (
+        user_day.withColumn("_flagged", flagged)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("dau_total"),
+            F.count_if(keep).alias("dau_excl"),
+            F.sum("pv_cnt").alias("pv_total"),
+            F.sum(F.when(keep, F.col("pv_cnt")).otherwise(F.lit(0))).alias("pv_excl"),
+            F.sum("buy_cnt").alias("buy_total"),
+            F.sum(F.when(keep, F.col("buy_cnt")).otherwise(F.lit(0))).alias("buy_excl"),
+        )
+    )
+    return per_day.select(
+        "event_date",
+        "dau_total",
+        "dau_excl",
+        "pv_total",
+        "pv_excl",
+        "buy_total",
+        "buy_excl",
+        ratio("buy_total", "pv_total").alias("conversion_rate"),
+        ratio("buy_excl", "pv_excl").alias("conversion_rate_excl"),
+        ratio(F.col("pv_total") - F.col("pv_excl"), "pv_total").alias("crawler_pv_share"),
+    )
