@@ -88,18 +88,20 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
 def cart_to_buy_latency(events: DataFrame) -> DataFrame:
     """Per pair buying after its first cart: seconds from first cart to the next buy.
 
-    Only cart and buy events are read; the first cart time is a window
-    minimum over each pair, whose groups are small.
+    The first cart time per pair is an aggregate, combined map-side, so a pair
+    however hot leaves one row. Buys, collapsed to one row per pair and second,
+    join it on the pair; that side has one row per key, so adaptive execution
+    can split a hot pair's buys across tasks instead of buffering them in one.
     """
-    carts_and_buys = events.where(_is("cart") | _is("buy")).select(
-        "user_id", "item_id", "event_time", "is_cart", "is_buy"
-    )
-    with_first = carts_and_buys.withColumn(
-        "first_cart_time",
-        F.min(_time_if(_is("cart"))).over(Window.partitionBy("user_id", "item_id")),
+    first_cart = (
+        events.where(_is("cart"))
+        .groupBy("user_id", "item_id")
+        .agg(F.min("event_time").alias("first_cart_time"))
     )
+    buys = events.where(_is("buy")).select("user_id", "item_id", "event_time").distinct()
     return (
-        with_first.where(_is("buy") & (F.col("event_time") >= F.col("first_cart_time")))
+        buys.join(first_cart, ["user_id", "item_id"])
+        .where(F.col("event_time") >= F.col("first_cart_time"))
         .groupBy("user_id", "item_id", "first_cart_time")
         .agg(F.min("event_time").alias("first_buy_time"))
         .withColumn("latency_seconds", seconds_between("first_cart_time", "first_buy_time"))
