@@ -177,3 +177,18 @@ def test_csv_files_read_like_delivered_lines(spark, scratch):
         ]
     )
     assert [r.line for r in rejected.collect()] == ["4,5,6,buy"]
+
+
+def test_surplus_copies_span_chunks_and_case_variants(spark):
+    from collections import Counter
+
+    from tidemark.operators.quality import surplus_copies
+
+    rows = (
+        [(1, "pv")] * 9000  # a hot group of exact copies, larger than two chunks
+        + [(2, "Buy"), (2, "buy"), (2, "BUY"), (2, "buy")]  # copies differing only in case
+        + [(3, "cart")]  # a group of one: no surplus
+    )
+    df = spark.createDataFrame(rows, "k long, v string").withColumn("_low", F.lower("v"))
+    got = Counter(tuple(r) for r in surplus_copies(df, ["k", "_low"], "v").select("k", "v").collect())
+    assert got == Counter({(1, "pv"): 8999, (2, "buy"): 2, (2, "Buy"): 1})

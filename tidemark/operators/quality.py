@@ -25,19 +25,40 @@ def quarantine(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     )
     flagged = raw.withColumn("reason", reason)
     rejected = flagged.where(F.col("reason").isNotNull())
-    # Copies form small groups keyed by all five columns; any order picks one keeper.
-    copies = Window.partitionBy(*_KEY).orderBy("behavior_type")
-    duplicates = (
-        flagged.where(F.col("reason").isNull())
-        .withColumn("_bt", normalized_behavior())
-        .withColumn("_copy", F.row_number().over(copies))
-        .where(F.col("_copy") > 1)
-        .withColumn("reason", F.lit("duplicate"))
+    valid = flagged.where(F.col("reason").isNull()).withColumn("_bt", normalized_behavior())
+    duplicates = surplus_copies(valid, _KEY, "behavior_type").withColumn(
+        "reason", F.lit("duplicate")
     )
     cols = [*RAW_COLUMNS, "reason"]
     return rejected.select(*cols).unionByName(duplicates.select(*cols))
 
 
+_CHUNK = 4096
+
+
+def surplus_copies(rows: DataFrame, key: list[str], variant: str) -> DataFrame:
+    """Every row beyond the first of each group equal on ``key``, unchanged.
+
+    The first of a group is a row with the least ``variant``. Copies are
+    counted per distinct row (combined map-side), so a group holding a large
+    share of the input reaches the shuffle as a few counts. The surplus of
+    each distinct row is then re-expanded in chunks of at most 4096 rows,
+    and the chunks are spread over tasks by key and chunk number.
+    """
+    counted = rows.groupBy(*key, variant).agg(F.count("*").alias("_n"))
+    first = F.min(variant).over(Window.partitionBy(*key))
+    surplus = counted.withColumn(
+        "_extra", F.col("_n") - F.when(F.col(variant) == first, 1).otherwise(0)
+    ).where(F.col("_extra") > 0)
+    chunks = surplus.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / _CHUNK)))
+    ).repartition(*key, "_chunk")
+    size = F.least(F.lit(_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * _CHUNK)
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
+        "_n", "_extra", "_chunk", "_copy"
+    )
+
+
 _CHECKS = (
     "total_rows",
     "null_user_id",
