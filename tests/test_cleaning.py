@@ -190,5 +190,5 @@ def test_surplus_copies_span_chunks_and_case_variants(spark):
         + [(3, "cart")]  # a group of one: no surplus
     )
     df = spark.createDataFrame(rows, "k long, v string").withColumn("_low", F.lower("v"))
-    got = Counter(tuple(r) for r in surplus_copies(df, ["k", "_low"], "v").select("k", "v").collect())
+    got = Counter(tuple(r) for r in surplus_copies(df, ["k", "_low"], ["v"]).select("k", "v").collect())
     assert got == Counter({(1, "pv"): 8999, (2, "buy"): 2, (2, "Buy"): 1})

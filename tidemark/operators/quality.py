@@ -26,7 +26,7 @@ def quarantine(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     flagged = raw.withColumn("reason", reason)
     rejected = flagged.where(F.col("reason").isNotNull())
     valid = flagged.where(F.col("reason").isNull()).withColumn("_bt", normalized_behavior())
-    duplicates = surplus_copies(valid, _KEY, "behavior_type").withColumn(
+    duplicates = surplus_copies(valid, _KEY, ["behavior_type"]).withColumn(
         "reason", F.lit("duplicate")
     )
     cols = [*RAW_COLUMNS, "reason"]
@@ -36,26 +36,42 @@ def quarantine(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
 _CHUNK = 4096
 
 
-def surplus_copies(rows: DataFrame, key: list[str], variant: str) -> DataFrame:
+def _counted_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Distinct rows with their copy count ``_n`` and ``_first``: least on ``order`` in its group.
+
+    Counting is an aggregate combined map-side, so a group holding a large
+    share of the input reaches the shuffle, and the per-group step, as a few
+    counts. Rows equal on ``key`` and ``order`` must be equal on every column.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    rank = F.struct(*order)
+    return counted.withColumn(
+        "_first", rank.eqNullSafe(F.min(rank).over(Window.partitionBy(*key)))
+    )
+
+
+def first_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per group equal on ``key``: the one least on ``order``."""
+    return _counted_copies(rows, key, order).where(F.col("_first")).drop("_n", "_first")
+
+
+def surplus_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Every row beyond the first of each group equal on ``key``, unchanged.
 
-    The first of a group is a row with the least ``variant``. Copies are
-    counted per distinct row (combined map-side), so a group holding a large
-    share of the input reaches the shuffle as a few counts. The surplus of
-    each distinct row is then re-expanded in chunks of at most 4096 rows,
-    and the chunks are spread over tasks by key and chunk number.
+    The first of a group is the row least on ``order``. The surplus of each
+    distinct row is re-expanded in chunks of at most 4096 rows, and the
+    chunks are spread over tasks by key and chunk number, so no task writes
+    more than a chunk of one group's copies.
     """
-    counted = rows.groupBy(*key, variant).agg(F.count("*").alias("_n"))
-    first = F.min(variant).over(Window.partitionBy(*key))
-    surplus = counted.withColumn(
-        "_extra", F.col("_n") - F.when(F.col(variant) == first, 1).otherwise(0)
+    surplus = _counted_copies(rows, key, order).withColumn(
+        "_extra", F.col("_n") - F.when(F.col("_first"), 1).otherwise(0)
     ).where(F.col("_extra") > 0)
     chunks = surplus.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / _CHUNK)))
     ).repartition(*key, "_chunk")
     size = F.least(F.lit(_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * _CHUNK)
-    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
-        "_n", "_extra", "_chunk", "_copy"
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(
+        *rows.columns
     )
 
 
