@@ -336,4 +336,4 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **settings) -> Da
     """
     found = near_duplicates(docs, key=key, **settings)
     copies = found.where("id != component").select(F.col("id").alias("_copy"))
-    return docs.join(copies, docs[key] == F.col("_copy"), "left_anti")
+    return docs.join(copies, docs[key] == copies["_copy"], "left_anti")

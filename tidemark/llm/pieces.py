@@ -165,7 +165,7 @@ def encode(
             out.append(np.frombuffer(ids, np.int32))
         return pd.Series(out)
 
-    mark = F.xxhash64(F.col(text), F.length(text))
+    mark = F.xxhash64(docs[text], F.length(docs[text]))
     extras = staged(
         docs.select(mark.alias("hash"), F.col(text).alias("text"))
         .mapInPandas(rare, "hash long, word string")
@@ -177,8 +177,8 @@ def encode(
         "piece-extras",
     )
     kept = [docs[c] for c in docs.columns if c != out]
-    return docs.join(extras, mark == F.col("_hash"), "left").select(
-        *kept, look_up(docs[text], F.col("_extras")).alias(out)
+    return docs.join(extras, mark == extras["_hash"], "left").select(
+        *kept, look_up(docs[text], extras["_extras"]).alias(out)
     )
 
 
