@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import decontaminate, language, minhash, pieces, toxicity
-from tidemark.llm.queries import read_text_table, toxicity_training_rows
+from tidemark.llm.queries import read_text_table, training_rows
 from tidemark.llm.staging import staged
 
 
@@ -20,7 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones calls toxic."""
-    labels = toxicity_training_rows(read_text_table(spark, sf_dir, "labels"))
+    labels = training_rows(read_text_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels, "toxic"))
 
 
