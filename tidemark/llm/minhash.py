@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash with sequential Bayesian verification.
 
 Documents with equal shingle sets are one text and go on as one. Signatures
-cut into bands bring similar texts into common buckets. In each bucket all
-texts are compared with one hub, the text that shares most buckets with
-others; only those the hub did not link meet each other. A comparison reads
+cut into bands bring similar texts into common buckets. Each bucket has a hub,
+the text that shares most buckets with others, and each text is first compared
+with the greatest hub of its buckets. Only texts of a bucket that this did not
+bring together meet each other. A comparison reads
 the two signatures batch by batch and stops as soon as the posterior chance
 of reaching the threshold is negligible. Survivors are confirmed on their
 full shingle sets.
@@ -149,19 +150,20 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(-1, HASHES)
 
 
-def _confirmed(
-    pairs: DataFrame, docs: DataFrame, words: int, percent: int
-) -> DataFrame:
-    """Pairs (one, other) whose full shingle sets reach the similarity, in whole numbers."""
+def _full_sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """(id, set): the whole shingle sets of the documents named in ``needed``."""
 
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t, words).astype(np.int64) for t in texts])
 
+    return staged(docs.join(needed, "id").select("id", full_set("text").alias("set")), "minhash-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (one, other) whose full shingle sets reach the similarity, in whole numbers."""
     needed = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
-    sets = staged(
-        docs.join(needed, "id").select("id", full_set("text").alias("set")), "minhash-sets"
-    )
+    sets = _full_sets(docs, needed, words)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"{name}_set"))
     both = F.size(F.array_intersect("one_set", "other_set"))
     return (
@@ -174,12 +176,13 @@ def _confirmed(
 
 
 def _hub_pairs(shared: DataFrame, hubs: DataFrame, signs: DataFrame, needed: tuple[int, ...]) -> DataFrame:
-    """Pairs of a text and its bucket's hub that the signatures leave possible."""
+    """Pairs of a text and the greatest hub of its buckets that the signatures leave possible."""
     pairs = (
         shared.join(hubs, "bucket")
-        .where("id != hub")
-        .select(F.col("id").alias("one"), F.col("hub").alias("other"))
-        .distinct()
+        .groupBy(F.col("id").alias("one"))
+        .agg(F.max(F.struct("degree", (-F.col("hub")).alias("low"))).alias("top"))
+        .select("one", (-F.col("top.low")).alias("other"))
+        .where("one != other")
     )
     signed = pairs.join(signs.select(F.col("id").alias("one"), F.col("sig").alias("a")), "one").join(
         signs.select(F.col("id").alias("other"), F.col("sig").alias("b")), "other"
@@ -194,13 +197,71 @@ def _hub_pairs(shared: DataFrame, hubs: DataFrame, signs: DataFrame, needed: tup
     return signed.mapInPandas(prune, "one long, other long")
 
 
-def _unsettled_pairs(
-    shared: DataFrame, hubs: DataFrame, joined: DataFrame, signs: DataFrame, needed: tuple[int, ...], block: int
+def _possible_pairs(rows: pd.DataFrame, needed: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of a tile's one side, those of the other that it may be linked to, as row numbers.
+
+    Texts of one component are left out, as are pairs that meet in an earlier band.
+    """
+    i, j, band = (int(rows[name].iloc[0]) for name in ("i", "j", "band"))
+    loose, own, part, ids = (rows[name].to_numpy() for name in ("loose", "own", "part", "id"))
+    signs = _signatures(rows["sig"])
+    before = signs[:, : band * ROWS].reshape(len(rows), band, ROWS)
+    right = np.flatnonzero(~loose if j < 0 else loose & (own == j))
+    for k in np.flatnonzero(loose & (own == i)):
+        open_ = right[(part[right] != part[k]) & ((ids[right] > ids[k]) | (j != i))]
+        hits = open_[plausible(np.broadcast_to(signs[k], (len(open_), HASHES)), signs[open_], needed)]
+        yield k, hits[~(before[hits] == before[k]).all(2).any(1)]
+
+
+def _involved(rows: pd.DataFrame, needed: tuple[int, ...]) -> pd.DataFrame:
+    """The texts of a tile that have a possible pair there."""
+    found = np.zeros(len(rows), bool)
+    for k, hits in _possible_pairs(rows, needed):
+        found[hits] = True
+        found[k] |= len(hits) > 0
+    return rows[found]
+
+
+def _tile_links(rows: pd.DataFrame, needed: tuple[int, ...], percent: int) -> pd.DataFrame:
+    """Links that connect all texts of a tile which reach the similarity on their full sets."""
+    sets, ids = rows["set"].tolist(), rows["id"].to_numpy()
+    sizes = np.array([len(found) for found in sets])
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(places, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(values), bool)
+    group = np.arange(len(rows))
+    links = []
+    for k, hits in _possible_pairs(rows, needed):
+        hits = hits[group[hits] != group[k]]
+        if not len(hits):
+            continue
+        marked[places[k]] = True
+        both = np.array([np.count_nonzero(marked[places[h]]) for h in hits])
+        marked[places[k]] = False
+        for h in hits[100 * both >= percent * (sizes[k] + sizes[hits] - both)]:
+            if group[h] != group[k]:
+                group[group == group[h]] = group[k]
+                links.append((ids[k], ids[h]))
+    return pd.DataFrame(links, columns=["one", "other"]).astype("int64")
+
+
+def _unsettled_links(
+    shared: DataFrame,
+    hubs: DataFrame,
+    joined: DataFrame,
+    signs: DataFrame,
+    docs: DataFrame,
+    words: int,
+    percent: int,
+    needed: tuple[int, ...],
+    block: int,
 ) -> DataFrame:
-    """Possible pairs of texts that share a bucket, but no component after the hub's comparisons.
+    """Links between texts that share a bucket, but no component after the hubs' comparisons.
 
-    Texts outside the hub's component meet each other and the hub's
-    component, in tiles of at most about ``block`` texts a side.
+    Texts outside the component of their bucket's hub meet each other and the
+    hub's component, in tiles of at most about ``block`` texts and ``block``
+    times 4,096 shingles a side. Full sets travel only for texts that the
+    signatures leave possible, and no tile reports more links than texts.
     """
     part = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"{name}_part"))
     placed = staged(
@@ -209,30 +270,35 @@ def _unsettled_pairs(
         .join(part("hub"), "hub", "left")
         .select(
             "bucket",
+            "band",
             "id",
+            "n",
             F.coalesce("id_part", "id").alias("part"),
             (F.coalesce("id_part", "id") != F.coalesce("hub_part", "hub")).alias("loose"),
         ),
         "minhash-placed",
     )
+
+    def blocks(side: Column) -> Column:
+        shingles = F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0))
+        return F.ceil(F.greatest(F.count_if(side) / block, shingles / (block * 4096))).cast("int")
+
     sizes = staged(
         placed.groupBy("bucket")
-        .agg(F.count_if("loose").alias("loose_n"), F.count_if(~F.col("loose")).alias("tied_n"))
-        .where("loose_n > 1 or (loose_n = 1 and tied_n > 1)"),
+        .agg(blocks(F.col("loose")).alias("loose_n"), blocks(~F.col("loose")).alias("tied_n"))
+        .where("loose_n > 0"),
         "minhash-sizes",
     )
-    blocks = lambda n: F.ceil(F.col(n) / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.when(F.col("loose"), blocks("loose_n")).otherwise(blocks("tied_n"))).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("loose"), F.col("loose_n")).otherwise(F.col("tied_n"))).cast("int")
     with_loose = F.transform(
-        F.sequence(F.lit(0), blocks("loose_n") - 1),
+        F.sequence(F.lit(0), F.col("loose_n") - 1),
         lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j")),
     )
-    with_tied = F.when(
-        F.col("tied_n") > 0,
-        F.transform(F.sequence(F.lit(0), blocks("tied_n") - 1), lambda j: F.struct(F.col("own").alias("i"), (-1 - j).alias("j"))),
-    ).otherwise(F.array())
+    with_tied = F.transform(
+        F.sequence(F.lit(0), F.col("tied_n") - 1), lambda j: F.struct(F.col("own").alias("i"), (-1 - j).alias("j"))
+    )
     from_tied = F.transform(
-        F.sequence(F.lit(0), blocks("loose_n") - 1),
+        F.sequence(F.lit(0), F.col("loose_n") - 1),
         lambda i: F.struct(i.alias("i"), (-1 - F.col("own")).alias("j")),
     )
     tiles = (
@@ -241,26 +307,19 @@ def _unsettled_pairs(
         .withColumn(
             "tile", F.explode(F.when(F.col("loose"), F.concat(with_loose, with_tied)).otherwise(from_tied))
         )
-        .select("bucket", "tile.i", "tile.j", "id", "part", "loose", "own")
+        .select("bucket", "band", "tile.i", "tile.j", "id", "part", "loose", "own")
         .join(signs.select("id", "sig"), "id")
     )
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        i, j = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
-        left = rows[rows["loose"] & (rows["own"] == i)]
-        right = rows[~rows["loose"]] if j < 0 else rows[rows["loose"] & (rows["own"] == j)]
-        a, b = _signatures(left["sig"]), _signatures(right["sig"])
-        ids, others = left["id"].to_numpy(), right["id"].to_numpy()
-        parts, other_parts = left["part"].to_numpy(), right["part"].to_numpy()
-        found = []
-        for k in range(len(left)):
-            open_ = np.flatnonzero((other_parts != parts[k]) & ((others > ids[k]) | (j != i)))
-            hits = open_[plausible(np.broadcast_to(a[k], (len(open_), HASHES)), b[open_], needed)]
-            found.append(pd.DataFrame({"one": ids[k], "other": others[hits]}))
-        return pd.concat(found) if found else pd.DataFrame({"one": [], "other": []})
-
-    pairs = tiles.groupBy("bucket", "i", "j").applyInPandas(compare, "one long, other long")
-    return pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
+    tile = ["bucket", "i", "j"]
+    involved = staged(
+        tiles.groupBy(*tile).applyInPandas(lambda rows: _involved(rows, needed), tiles.schema), "minhash-involved"
+    )
+    sets = _full_sets(docs, involved.select("id").distinct(), words)
+    return (
+        involved.join(sets, "id")
+        .groupBy(*tile)
+        .applyInPandas(lambda rows: _tile_links(rows, needed, percent), "one long, other long")
+    )
 
 
 def near_duplicates(
@@ -301,7 +360,7 @@ def near_duplicates(
     )
     firsts = signs.where("n > 0").join(classed.where("id = first").select("id").distinct(), "id")
 
-    buckets = firsts.select("id", F.explode("bands").alias("bucket"))
+    buckets = firsts.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
     crowded = staged(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "minhash-buckets")
     shared = staged(buckets.join(crowded, "bucket"), "minhash-shared")
     degrees = staged(shared.groupBy("id").agg(F.sum("size").alias("degree")), "minhash-degrees")
@@ -309,7 +368,7 @@ def near_duplicates(
         shared.join(degrees, "id")
         .groupBy("bucket")
         .agg(F.max(F.struct("degree", (-F.col("id")).alias("low"))).alias("top"))
-        .select("bucket", (-F.col("top.low")).alias("hub")),
+        .select("bucket", (-F.col("top.low")).alias("hub"), "top.degree"),
         "minhash-hubs",
     )
     needed = least_matches(percent / 100, 25, miss)
@@ -319,8 +378,9 @@ def near_duplicates(
         "minhash-links",
     )
     joined = components(linked, "one", "other")
-    rest = staged(_unsettled_pairs(shared, hubs, joined, signs, needed, block), "minhash-pairs")
-    more = staged(_confirmed(rest, texts, words, percent), "minhash-links")
+    more = staged(
+        _unsettled_links(shared, hubs, joined, signs, texts, words, percent, needed, block), "minhash-links"
+    )
     if not more.isEmpty():
         stars = joined.select(F.col("node").alias("one"), F.col("component").alias("other"))
         joined = components(stars.unionByName(more), "one", "other")
