@@ -139,13 +139,14 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
             owner = open_[-1]
             continue
         implied = ENDS.get(tag, frozenset())
+        reach = len(open_)
         for depth in range(len(open_) - 1, 0, -1):
             name = elements[open_[depth]].tag
             if name in implied:
-                close(depth)
-                break
-            if name in _SCOPES:
+                reach = depth
+            elif name in _SCOPES:
                 break
+        close(reach)
         if tag in VOID or attributes.endswith("/") and tag in ("svg", "path"):
             owner = open_[-1]
             continue

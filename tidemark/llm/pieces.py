@@ -1,6 +1,6 @@
 """Subword pieces of a text, as a relational lattice over a fixed vocabulary.
 
-A text is cut into words, each with its leading space mark. Every distinct
+A text is cut into words, each with its leading space. Every distinct
 word's substrings are joined with the vocabulary; the matches are the edges
 of the word's lattice, and a fold over them finds the path with the best
 total score. Documents then look their words up: the most frequent ones in a
@@ -23,11 +23,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.staging import staged
 
 MARK = "▁"
-_ESCAPED = "￿"  # stands for a mark that is part of the text itself
 LONGEST_WORD = 64
-_WORDS = re.compile(
-    rf"{MARK}?[^\W\d_]{{1,{LONGEST_WORD}}}|{MARK}?(?:[^\w{MARK}]|[\d_]){{1,{LONGEST_WORD}}}|{MARK}"
-)
+_WORDS = re.compile(rf" ?[^\W\d_]{{1,{LONGEST_WORD}}}| ?(?:[^\w ]|[\d_]){{1,{LONGEST_WORD}}}| ")
 _BYTE_SCORE = -20.0
 
 
@@ -51,11 +48,11 @@ def read_vocabulary(spark: SparkSession, path: str | None = None) -> DataFrame:
 
 
 def split_words(text: str | None) -> list[str]:
-    """Runs of letters and runs of other characters, each with its leading space mark.
+    """Runs of letters and runs of other characters, each with its leading space.
 
-    They join to the marked text again. Runs are cut after LONGEST_WORD characters.
+    They join to the text again. Runs are cut after LONGEST_WORD characters.
     """
-    return _WORDS.findall((text or "").replace(MARK, _ESCAPED).replace(" ", MARK))
+    return _WORDS.findall(text or "")
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,17 +75,19 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     longest = vocabulary.agg(F.max(F.length("piece"))).first()[0]
     spelled = {r["piece"]: r["id"] for r in vocabulary.where("is_byte").collect()}
     byte_ids = F.array(*[F.lit(spelled.get(f"<0x{b:02X}>", 0)) for b in range(256)])
-    code = F.hex(F.encode(F.replace("piece", F.lit(_ESCAPED), F.lit(MARK)), "utf-8"))
+    code = F.hex(F.encode("piece", "utf-8"))
     in_bytes = F.transform(
         F.sequence(F.lit(1), F.length(code), F.lit(2)),
         lambda i: F.get(byte_ids, F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int")),
     )
+    # A space in a word matches the vocabulary's mark for it; a mark in a text is spelled in bytes.
+    known = vocabulary.where("not is_byte").select(F.replace("piece", F.lit(MARK), F.lit(" ")).alias("piece"), "id", "score")
     first, last = F.col("first"), F.col("last")
     edges = (
         words.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("last"))
         .select("*", F.explode(F.sequence(F.greatest(F.lit(1), last - longest + 1), last)).alias("first"))
         .select("*", F.substring("word", first, last - first + 1).alias("piece"))
-        .join(F.broadcast(vocabulary.where("not is_byte").select("piece", "id", "score")), "piece", "left")
+        .join(F.broadcast(known), "piece", "left")
         .where("id is not null or first = last")
         .select(
             "word",
