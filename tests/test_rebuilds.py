@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_CONFIG as CFG
@@ -106,3 +107,53 @@ def test_publish_with_display_labels(spark, data_dir, scratch):
     assert spark.table("ads_item").columns == ["item_id", "pv_cnt", "buy_cnt", "Share of buys"]
     warehouse.publish_reports(spark, paths, CFG)
     assert spark.table("ads_item").columns[-1] == "buy_share"
+
+
+def test_stopped_write_leaves_nothing_behind(spark, scratch, monkeypatch):
+    table = f"{scratch}/days"
+    rows = lambda *users: spark.createDataFrame([(u, d) for u, d in users], "user long, day int")
+    storage.commit_partitions(rows((1, 1), (2, 2)), table, "day", 1)
+    claim = storage._Files.claim
+
+    def stop_at_marker(files, src, dst):
+        if "_commits" in dst:
+            raise KeyboardInterrupt
+        return claim(files, src, dst)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage._Files, "claim", stop_at_marker)
+        storage.commit_partitions(rows((7, 1)), table, "day", 2)
+    read = lambda: {tuple(r) for r in storage.read_partitioned(spark, table, "day", rows().schema).collect()}
+    assert read() == {(1, 1), (2, 2)}
+    assert storage.commit_partitions(rows((1, 1), (99, 1)), table, "day", 2)
+    assert read() == {(1, 1), (99, 1), (2, 2)}
+
+
+def test_second_writer_of_a_version_loses_no_rows(spark, scratch, monkeypatch):
+    table = f"{scratch}/t"
+    storage.replace_table(spark.range(3), table)
+    stale = storage._versions
+    seen = []
+
+    def late(files, name):
+        """Versions as another writer saw them before the first commit."""
+        seen.append(1)
+        return [] if len(seen) == 1 else stale(files, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_versions", late)
+        assert storage.replace_table(spark.range(9), table).endswith("v=2")
+    assert storage.read_table(spark, table).count() == 9
+    assert spark.read.parquet(f"{table}/v=1").count() == 3
+
+
+def test_reused_file_name_with_new_lines_is_merged(spark, data_dir, scratch):
+    log = read_behavior_log(spark, f"{data_dir}/sf0.001/behavior_log.parquet")
+    incremental.create_fact(log, CFG, f"{scratch}/fact")
+    line = "999999,1,1,pv,{}"
+    for last in (1, 2):
+        rows = [("in/a.csv", n, line.format(1511539200 + n)) for n in range(1, last + 1)]
+        lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        delivery = incremental.load_delivery(lines)
+        assert incremental.merge_delivery(spark, delivery, CFG, f"{scratch}/fact", incremental.delivery_id(lines))
+    assert incremental.read_fact(spark, f"{scratch}/fact").where("user_id = 999999").count() == 2

@@ -59,9 +59,15 @@ def load_delivery(lines: DataFrame, quarantine_table: str | None = None) -> Data
 
 
 def delivery_id(lines: DataFrame) -> str:
-    """A stable batch id for a delivery, from the names of its files."""
-    names = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
-    digest = hashlib.sha1("\n".join(names).encode()).hexdigest()[:16]
+    """A stable batch id for a delivery, from all its lines in any order.
+
+    A delivery that reuses file names with other lines gets another id.
+    """
+    mark = F.xxhash64("file_name", "line_no", "line")
+    content = lines.agg(
+        F.count("*"), F.bit_xor(mark), F.sum(mark.cast("decimal(20,0)")), F.bit_xor(F.xxhash64("line", "file_name"))
+    ).first()
+    digest = hashlib.sha1(" ".join(map(str, content)).encode()).hexdigest()[:16]
     return f"d{digest}"
 
 
@@ -80,11 +86,13 @@ def create_fact(raw: DataFrame, cfg: WarehouseConfig, fact_table: str, batch_id:
 def new_events(spark: SparkSession, delivery_raw: DataFrame, cfg: WarehouseConfig, fact_table: str) -> DataFrame:
     """Clean events of a delivery that the fact table does not hold yet.
 
-    The anti-join includes ``event_date``, the fact table's partition column,
-    so Spark prunes stored partitions to the days the delivery touches.
+    Only the stored days that the delivery touches are read: at most one
+    value per day of the window is collected to name their folders.
     """
-    stored = read_fact(spark, fact_table).select(*EVENT_KEY, "event_date")
-    return clean.events(delivery_raw.select(*RAW_COLUMNS), cfg).join(
+    fresh = clean.events(delivery_raw.select(*RAW_COLUMNS), cfg)
+    days = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
+    stored = read_fact(spark, fact_table).where(F.col("event_date").isin(days)).select(*EVENT_KEY, "event_date")
+    return fresh.join(
         stored, [*EVENT_KEY, "event_date"], "left_anti"
     )
 

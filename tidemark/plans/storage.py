@@ -5,7 +5,8 @@ A table lives in a folder. Each write goes to a hidden staging folder
 ``v=<number>``. Directory renames are atomic on HDFS and local disks, so a
 reader either sees the previous version whole or the new one whole, and a
 job stopped before the rename leaves the table as it was. The current
-version is the highest committed number.
+version is the highest committed number. If two writers aim at one number,
+the first rename counts and the other writer notices.
 
 Appends (the fact table) use the same rename with named batches,
 ``batch=<id>``: a batch that exists is never written again, which makes a
@@ -17,7 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -56,8 +57,20 @@ class _Files:
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self.fs.rename(self.path(src), self.path(dst)))
+    def claim(self, src: str, dst: str) -> bool:
+        """Rename folder ``src`` to ``dst``; False, with ``src`` in its place, if ``dst`` exists.
+
+        File systems move a folder renamed onto an existing one inside it, so
+        a lost race shows there and is taken back. Any other failure raises.
+        """
+        inside = f"{dst}/{src.rsplit('/', 1)[1]}"
+        moved = bool(self.fs.rename(self.path(src), self.path(dst)))
+        if self.exists(inside):
+            self.fs.rename(self.path(inside), self.path(src))
+            return False
+        if not moved and not self.exists(dst):
+            raise OSError(f"cannot rename {src} to {dst}")
+        return moved
 
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
@@ -91,9 +104,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def replace_table(df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version of ``table`` and commit it atomically.
 
-    Returns the committed folder. Earlier versions stay readable until a
-    retention job removes them, so a reader that started on the old version
-    finishes on it.
+    Returns the committed folder. Earlier versions stay readable, so a reader
+    that started on the old version finishes on it.
     """
     spark = df.sparkSession
     files = _Files(spark, table)
@@ -106,7 +118,7 @@ def replace_table(df: DataFrame, table: str, partition_by: tuple[str, ...] = ())
     while True:
         versions = _versions(files, table)
         target = f"{table}/v={(versions[-1] + 1) if versions else 1}"
-        if files.rename(staging, target):
+        if files.claim(staging, target):
             return target
 
 
@@ -124,7 +136,7 @@ def commit_version(df: DataFrame, table: str, version: int) -> bool:
     files.mkdirs(table)
     staging = f"{table}/_staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
-    return files.rename(staging, target)
+    return files.claim(staging, target)
 
 
 def version_before(spark: SparkSession, table: str, version: int) -> str | None:
@@ -152,7 +164,7 @@ def append_batch(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    return files.rename(staging, target)
+    return files.claim(staging, target)
 
 
 def batches(spark: SparkSession, table: str) -> list[str]:
@@ -172,37 +184,38 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
 
 # Date-partitioned tables with per-partition versions -------------------------
 #
-# Layout: ``<table>/<col>=<value>/v=<n>/part-*.parquet`` plus commit markers
-# ``<table>/_commits/v=<n>``. A write of version n rewrites only the partition
-# values present in its data, then adds the marker; readers take, per
-# partition value, the newest version at or below the newest marker. So a
-# commit shows up whole, untouched partitions are never rewritten, and a
-# rerun of version n finds each piece already in place.
-
-
-def _committed(files: _Files, table: str) -> int:
-    names = files.children(f"{table}/_commits")
-    done = [int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()]
-    return max(done) if done else 0
+# Layout: ``<table>/<col>=<value>/v=<n>/attempt=<id>/part-*.parquet`` plus commit
+# markers ``<table>/_commits/v=<n>/attempt=<id>``. A write of version n rewrites
+# only the partition values present in its data, then adds the marker, which
+# names the attempt that counts. Readers take, per partition value, the newest
+# committed version. So a commit shows up whole, untouched partitions are never
+# rewritten, and pieces of an attempt that stopped before its marker are never read.
+
+
+def _commits(files: _Files, table: str) -> dict[int, str]:
+    """The attempt that each committed version names."""
+    found = {}
+    for name in files.children(f"{table}/_commits"):
+        if name.startswith("v=") and name[2:].isdigit():
+            marks = [m for m in files.children(f"{table}/_commits/{name}") if m.startswith("attempt=")]
+            found[int(name[2:])] = marks[0]
+    return found
 
 
 def partition_paths(spark: SparkSession, table: str, column: str, upto: int | None = None) -> list[str]:
     """Folders holding the current rows of each partition value of ``table``."""
     files = _Files(spark, table)
-    newest = _committed(files, table)
-    if upto is not None:
-        newest = min(newest, upto)
+    commits = {v: a for v, a in _commits(files, table).items() if upto is None or v <= upto}
     paths = []
     for part in files.children(table):
         if not part.startswith(f"{column}="):
             continue
-        versions = [
-            int(v[2:])
-            for v in files.children(f"{table}/{part}")
-            if v.startswith("v=") and v[2:].isdigit() and int(v[2:]) <= newest
-        ]
-        if versions:
-            paths.append(f"{table}/{part}/v={max(versions)}")
+        versions = {int(v[2:]) for v in files.children(f"{table}/{part}") if v.startswith("v=")}
+        for version in sorted(versions & set(commits), reverse=True):
+            piece = f"{table}/{part}/v={version}/{commits[version]}"
+            if files.exists(piece):
+                paths.append(piece)
+                break
     return paths
 
 
@@ -210,12 +223,14 @@ def read_partitioned(spark: SparkSession, table: str, column: str, schema, upto:
     """Current rows of a partition-versioned table (``schema`` includes ``column``).
 
     The folders are read with the table as base path, so Spark takes the
-    partition value (and the version) from the folder names.
+    partition value (and the version and attempt) from the folder names.
     """
     paths = partition_paths(spark, table, column, upto)
     if not paths:
         return spark.createDataFrame([], schema)
-    with_version = StructType(schema.fields + [StructField("v", IntegerType())])
+    with_version = StructType(
+        schema.fields + [StructField("v", IntegerType()), StructField("attempt", StringType())]
+    )
     return (
         spark.read.schema(with_version)
         .option("basePath", table)
@@ -232,18 +247,17 @@ def commit_partitions(df: DataFrame, table: str, column: str, version: int) -> b
     if files.exists(marker):
         return False
     files.mkdirs(f"{table}/_commits")
-    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    attempt = uuid.uuid4().hex
+    staging = f"{table}/_staging-{attempt}"
     df.write.mode("errorifexists").partitionBy(column).parquet(staging)
     for part in files.children(staging):
-        target = f"{table}/{part}/v={version}"
-        # A restart finds pieces an earlier attempt placed; their rows are the same.
-        if part.startswith(f"{column}=") and not files.exists(target):
-            files.mkdirs(f"{table}/{part}")
-            files.rename(f"{staging}/{part}", target)
-    files.mkdirs(f"{staging}-marker")
-    return files.rename(f"{staging}-marker", marker)
+        if part.startswith(f"{column}="):
+            files.mkdirs(f"{table}/{part}/v={version}")
+            files.claim(f"{staging}/{part}", f"{table}/{part}/v={version}/attempt={attempt}")
+    files.mkdirs(f"{staging}-marker/attempt={attempt}")
+    return files.claim(f"{staging}-marker", marker)
 
 
 def committed_version(spark: SparkSession, table: str) -> int:
     """Newest committed version of a partition-versioned table (0 if none)."""
-    return _committed(_Files(spark, table), table)
+    return max(_commits(_Files(spark, table), table), default=0)
