@@ -27,9 +27,7 @@ def ratio(a: Column | str, b: Column | str, scale: int = 4) -> Column:
     """
     a, b = _col(a).cast("long"), _col(b).cast("long")
     unit = 10**scale
-    x = a * (2 * unit) + b
-    y = F.nullif(b * 2, F.lit(0))
-    quotient = (x - x % y) / y
+    quotient = F.call_function("div", a * (2 * unit) + b, F.nullif(b * 2, F.lit(0)))
     return quotient / F.lit(float(unit))
 
 
