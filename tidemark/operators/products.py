@@ -68,14 +68,18 @@ def top_items_per_category(events: DataFrame, k: int = 3) -> DataFrame:
 
 
 def item_behavior_totals(events: DataFrame) -> DataFrame:
-    """Per item: each behaviour's count, distinct users and buyers, buys per view."""
-    return events.groupBy("item_id").agg(
-        F.sum(F.col("is_pv").cast("long")).alias("pv_cnt"),
-        F.sum(F.col("is_cart").cast("long")).alias("cart_cnt"),
-        F.sum(F.col("is_fav").cast("long")).alias("fav_cnt"),
-        F.sum(F.col("is_buy").cast("long")).alias("buy_cnt"),
-        F.count_distinct("user_id").alias("user_cnt"),
-        F.count_distinct(F.when(F.col("is_buy") == 1, F.col("user_id"))).alias("buyer_cnt"),
+    """Per item: each behaviour's count, distinct users and buyers, buys per view.
+
+    Events are summed per item and user first, so distinct users are a row count.
+    """
+    counts = ("pv", "cart", "fav", "buy")
+    per_user = events.groupBy("item_id", "user_id").agg(
+        *[F.sum(F.col(f"is_{c}").cast("long")).alias(f"{c}_cnt") for c in counts]
+    )
+    return per_user.groupBy("item_id").agg(
+        *[F.sum(f"{c}_cnt").alias(f"{c}_cnt") for c in counts],
+        F.count("*").alias("user_cnt"),
+        F.count_if(F.col("buy_cnt") > 0).alias("buyer_cnt"),
     ).withColumn("view_to_buy", ratio("buy_cnt", "pv_cnt"))
 
 
@@ -112,7 +116,7 @@ def item_repurchase_cycle(events: DataFrame) -> DataFrame:
     one pair's buys only; the median is Spark's exact percentile.
     """
     buys = events.where(F.col("is_buy") == 1).select("user_id", "item_id", "category_id", "event_time")
-    by_time = Window.partitionBy("user_id", "item_id").orderBy("event_time")
+    by_time = Window.partitionBy("user_id", "item_id").orderBy("event_time", "category_id")
     gaps = buys.select(
         "category_id",
         F.timestamp_diff("SECOND", F.lag("event_time").over(by_time), F.col("event_time")).alias(

@@ -147,16 +147,21 @@ def user_category_preference(events: DataFrame) -> DataFrame:
 
 
 def user_activity_profile(events: DataFrame) -> DataFrame:
-    """Per user: active days, behaviour counts, distinct items, categories, bought items."""
-    return events.groupBy("user_id").agg(
+    """Per user: active days, behaviour counts, distinct items, categories, bought items.
+
+    Events are summed per user, item, category and day first, so the distinct
+    counts copy those rows and not the events.
+    """
+    counts = ("pv", "cart", "fav", "buy")
+    per_day = events.groupBy("user_id", "item_id", "category_id", "event_date").agg(
+        *[F.sum(F.col(f"is_{c}").cast("long")).alias(f"{c}_cnt") for c in counts]
+    )
+    return per_day.groupBy("user_id").agg(
         F.count_distinct("event_date").alias("active_days"),
-        F.sum(F.col("is_pv").cast("long")).alias("pv_cnt"),
-        F.sum(F.col("is_cart").cast("long")).alias("cart_cnt"),
-        F.sum(F.col("is_fav").cast("long")).alias("fav_cnt"),
-        F.sum(F.col("is_buy").cast("long")).alias("buy_cnt"),
+        *[F.sum(f"{c}_cnt").alias(f"{c}_cnt") for c in counts],
         F.count_distinct("item_id").alias("item_cnt"),
         F.count_distinct("category_id").alias("category_cnt"),
-        F.count_distinct(F.when(F.col("is_buy") == 1, F.col("item_id"))).alias("bought_item_cnt"),
+        F.count_distinct(F.when(F.col("buy_cnt") > 0, F.col("item_id"))).alias("bought_item_cnt"),
     )
 
 
