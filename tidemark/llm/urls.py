@@ -145,7 +145,8 @@ def judge_urls(
     """
     host, path = split_url(F.col(url))
     parts = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
-    known = host_reputation(parts, outcomes)
+    # Stored, so that the join with it can be split at a host with very many pages.
+    known = staged(host_reputation(parts, outcomes), "url-reputation")
     rule, decided = matching_rule(F.col("host"), F.col("path"), rules)
     judged = F.when(F.col("good_high") < min_good, BLOCK).otherwise(ALLOW)
     return parts.join(known, "host", "left").select(
