@@ -1,10 +1,9 @@
 """Near-duplicate documents by MinHash with sequential Bayesian verification.
 
 Documents with equal shingle sets are one text and go on as one. Signatures
-cut into bands bring similar texts into common buckets. Each bucket has a hub,
-the text that shares most buckets with others, and each text is first compared
-with the greatest hub of its buckets. Only texts of a bucket that this did not
-bring together meet each other. A comparison reads
+cut into bands bring similar texts into common buckets. In each bucket all
+texts are compared with one hub, the text that shares most buckets with
+others; only those the hub did not link meet each other. A comparison reads
 the two signatures batch by batch and stops as soon as the posterior chance
 of reaching the threshold is negligible. Survivors are confirmed on their
 full shingle sets.
@@ -176,13 +175,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
 
 def _hub_pairs(shared: DataFrame, hubs: DataFrame, signs: DataFrame, needed: tuple[int, ...]) -> DataFrame:
-    """Pairs of a text and the greatest hub of its buckets that the signatures leave possible."""
+    """Pairs of a text and its bucket's hub that the signatures leave possible."""
     pairs = (
         shared.join(hubs, "bucket")
-        .groupBy(F.col("id").alias("one"))
-        .agg(F.max(F.struct("degree", (-F.col("hub")).alias("low"))).alias("top"))
-        .select("one", (-F.col("top.low")).alias("other"))
-        .where("one != other")
+        .where("id != hub")
+        .select(F.col("id").alias("one"), F.col("hub").alias("other"))
+        .distinct()
     )
     signed = pairs.join(signs.select(F.col("id").alias("one"), F.col("sig").alias("a")), "one").join(
         signs.select(F.col("id").alias("other"), F.col("sig").alias("b")), "other"
@@ -285,8 +283,14 @@ def _unsettled_links(
 
     sizes = staged(
         placed.groupBy("bucket")
-        .agg(blocks(F.col("loose")).alias("loose_n"), blocks(~F.col("loose")).alias("tied_n"))
-        .where("loose_n > 0"),
+        .agg(
+            blocks(F.col("loose")).alias("loose_n"),
+            blocks(~F.col("loose")).alias("tied_n"),
+            F.count_if("loose").alias("loose"),
+            F.count("*").alias("all"),
+        )
+        .where("loose > 0 and all > 2")  # the hub has met every text of its bucket
+        .drop("loose", "all"),
         "minhash-sizes",
     )
     own = F.pmod(F.xxhash64("id"), F.when(F.col("loose"), F.col("loose_n")).otherwise(F.col("tied_n"))).cast("int")
@@ -368,7 +372,7 @@ def near_duplicates(
         shared.join(degrees, "id")
         .groupBy("bucket")
         .agg(F.max(F.struct("degree", (-F.col("id")).alias("low"))).alias("top"))
-        .select("bucket", (-F.col("top.low")).alias("hub"), "top.degree"),
+        .select("bucket", (-F.col("top.low")).alias("hub")),
         "minhash-hubs",
     )
     needed = least_matches(percent / 100, 25, miss)
