@@ -125,7 +125,7 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def encode(
-    docs: DataFrame, vocabulary: DataFrame, text: str = "text", out: str = "piece_ids", frequent: int = 1 << 18
+    docs: DataFrame, vocabulary: DataFrame, text: str = "text", out: str = "piece_ids", frequent: int = 1 << 16
 ) -> DataFrame:
     """Add the array ``out`` of piece ids to ``docs``; a null or empty text has none.
 
