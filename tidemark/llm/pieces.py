@@ -125,13 +125,19 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def encode(
-    docs: DataFrame, vocabulary: DataFrame, text: str = "text", out: str = "piece_ids", frequent: int = 1 << 16
+    docs: DataFrame,
+    vocabulary: DataFrame,
+    text: str = "text",
+    out: str = "piece_ids",
+    key: str = "doc_id",
+    frequent: int = 1 << 16,
 ) -> DataFrame:
     """Add the array ``out`` of piece ids to ``docs``; a null or empty text has none.
 
     The ``frequent`` most common words are broadcast to the tasks. Every
     other word reaches the texts that hold it through joins, so no table that
-    grows with the corpus is held in memory.
+    grows with the corpus is held in memory. ``key`` spreads copies of one
+    text over the tasks; nulls and repeated keys are allowed.
     """
     texts = docs.select(F.col(text).alias("text"))
     words = staged(
@@ -164,16 +170,17 @@ def encode(
             out.append(np.frombuffer(ids, np.int32))
         return pd.Series(out)
 
-    mark = F.xxhash64(docs[text], F.length(docs[text]))
-    extras = staged(
+    mark = F.xxhash64(docs[key], docs[text])
+    # Partitioned by word, repeated rows are dropped and words looked up without a further shuffle.
+    extras = (
         docs.select(mark.alias("hash"), F.col(text).alias("text"))
         .mapInPandas(rare, "hash long, word string")
+        .repartition("word")
         .distinct()
         .join(words.select("word", "ids"), "word")
         .groupBy("hash")
         .agg(F.collect_list(F.struct("word", "ids")).alias("_extras"))
-        .withColumnRenamed("hash", "_hash"),
-        "piece-extras",
+        .withColumnRenamed("hash", "_hash")
     )
     kept = [docs[c] for c in docs.columns if c != out]
     return docs.join(extras, mark == extras["_hash"], "left").select(
