@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +76,14 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     longest = vocabulary.agg(F.max(F.length("piece"))).first()[0]
     spelled = {r["piece"]: r["id"] for r in vocabulary.where("is_byte").collect()}
     byte_ids = F.array(*[F.lit(spelled.get(f"<0x{b:02X}>", 0)) for b in range(256)])
-    code = F.hex(F.encode("piece", "utf-8"))
-    in_bytes = F.transform(
-        F.sequence(F.lit(1), F.length(code), F.lit(2)),
-        lambda i: F.get(byte_ids, F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int")),
-    )
+
+    def in_bytes(char: Column) -> Column:
+        code = F.hex(F.encode(char, "utf-8"))
+        return F.transform(
+            F.sequence(F.lit(1), F.length(code), F.lit(2)),
+            lambda i: F.get(byte_ids, F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int")),
+        )
+
     # A space in a word matches the vocabulary's mark for it; a mark in a text is spelled in bytes.
     known = vocabulary.where("not is_byte").select(F.replace("piece", F.lit(MARK), F.lit(" ")).alias("piece"), "id", "score")
     first, last = F.col("first"), F.col("last")
@@ -92,11 +96,9 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select(
             "word",
             "n",
+            # A character that no piece covers is noted by its negative place until the path is known.
             F.struct(
-                last,
-                first,
-                F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"),
-                F.when(F.col("id").isNull(), in_bytes).otherwise(F.array("id")).alias("ids"),
+                last, first, F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"), F.coalesce("id", -last).alias("id")
             ).alias("edge"),
         )
         .groupBy("word")
@@ -107,7 +109,7 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         """``best`` holds the best path to each position so far; edges come by their end."""
         before = F.get(best, edge["first"] - 1)
         path = F.struct(
-            (before["total"] + edge["score"]).alias("total"), F.concat(before["ids"], edge["ids"]).alias("ids")
+            (before["total"] + edge["score"]).alias("total"), F.concat(before["ids"], F.array(edge["id"])).alias("ids")
         )
         reached = F.get(best, edge["last"])
         return (
@@ -117,11 +119,13 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         )
 
     start = F.array(F.struct(F.lit(0.0).alias("total"), F.array().cast("array<int>").alias("ids")))
-    return edges.select(
-        "word",
-        "n",
-        F.aggregate("edges", start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"),
+    paths = edges.select(
+        "word", "n", F.aggregate("edges", start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids")
+    )
+    spelled_out = F.transform(
+        "ids", lambda i: F.when(i < 0, in_bytes(F.substring("word", -i, F.lit(1)))).otherwise(F.array(i))
     )
+    return paths.withColumn("ids", F.when(F.array_min("ids") < 0, F.flatten(spelled_out)).otherwise(F.col("ids")))
 
 
 def encode(
@@ -161,14 +165,17 @@ def encode(
                 }
             ).astype({"hash": "int64", "word": str})
 
-    @F.pandas_udf("array<int>")
-    def look_up(texts: pd.Series, extras: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def look_up(texts: pa.Array, extras: pa.Array) -> pa.Array:
+        rows, found = extras.offsets.to_pylist(), extras.values
+        words, ids = found.field("word").to_pylist(), found.field("ids")
+        starts, values = ids.offsets.to_pylist(), ids.values.to_numpy()
         out = []
-        for value, extra in zip(texts, extras):
-            own = {} if extra is None else {e["word"]: np.asarray(e["ids"], np.int32).tobytes() for e in extra}
-            ids = b"".join([known.get(w) or own[w] for w in split_words(value)])
-            out.append(np.frombuffer(ids, np.int32))
-        return pd.Series(out)
+        for i, value in enumerate(texts):
+            own = {words[j]: values[starts[j] : starts[j + 1]].tobytes() for j in range(rows[i], rows[i + 1])}
+            out.append(b"".join([known.get(w) or own[w] for w in split_words(value.as_py())]))
+        ends = np.cumsum([0, *map(len, out)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
 
     mark = F.xxhash64(docs[key], docs[text])
     # Partitioned by word, repeated rows are dropped and words looked up without a further shuffle.
