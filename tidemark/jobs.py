@@ -373,7 +373,7 @@ def _merged_fact(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
     fact_table = f"{root}/{warehouse.FACT_TABLE}"
     incremental.create_fact(raw_log(spark, source_dir), CFG, fact_table)
     lines = _lines(spark, source_dir)
-    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected", f"{root}/csv_loaded")
     incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
     return root, delivery
 
@@ -391,7 +391,7 @@ def user_day_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     incremental.create_fact(raw, CFG, fact_table)
     incremental.create_user_day(clean.events(raw, CFG), user_day_table)
     lines = _lines(spark, source_dir)
-    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected", f"{root}/csv_loaded")
     incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
     incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
     return incremental.read_user_day(spark, user_day_table)
@@ -410,7 +410,7 @@ def user_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         lifecycle_table,
     )
     lines = _lines(spark, source_dir)
-    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected")
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected", f"{root}/csv_loaded")
     incremental.merge_delivery(spark, delivery, CFG, fact_table, incremental.delivery_id(lines))
     incremental.upsert_user_day(spark, delivery, CFG, fact_table, user_day_table)
     path = incremental.upsert_lifecycle(spark, delivery, CFG, user_day_table, lifecycle_table)
@@ -470,10 +470,10 @@ def churn_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming ingest of the feed -----------------------------------------------
 
 
-def _ingested_feed(spark: SparkSession, source_dir: str) -> FeedIngest:
-    """Run the streaming ingest over the whole feed into a fresh folder."""
+def _ingested_feed(spark: SparkSession, source_dir: str, *running: str) -> FeedIngest:
+    """Run the streaming ingest over the whole feed into a fresh folder, with the summaries named."""
     root = storage.new_run_folder(spark, "feed")
-    ingest = FeedIngest(spark, root, CFG)
+    ingest = FeedIngest(spark, root, CFG, running=running)
     # A glob, so the stream watches every matching feed file of the folder.
     ingest.run(f"{source_dir}/behavior_feed*.parquet", f"{root}/_checkpoint")
     return ingest
@@ -488,15 +488,15 @@ def stream_rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_global_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingested_feed(spark, source_dir).global_day_rows()
+    return _ingested_feed(spark, source_dir, "global_day").global_day_rows()
 
 
 def stream_hour_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingested_feed(spark, source_dir).hour_day_rows()
+    return _ingested_feed(spark, source_dir, "hour_day").hour_day_rows()
 
 
 def stream_hour_counts_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingested_feed(spark, source_dir).hour_counts_on_time()
+    return _ingested_feed(spark, source_dir, "on_time").hour_counts_on_time()
 
 
 def stream_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -504,15 +504,15 @@ def stream_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_arrival_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingested_feed(spark, source_dir).arrival_lag_profile()
+    return _ingested_feed(spark, source_dir, "arrival_lag").arrival_lag_profile()
 
 
 def stream_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ads_conversion_funnel(_ingested_feed(spark, source_dir).global_day_rows())
+    return reports.ads_conversion_funnel(_ingested_feed(spark, source_dir, "global_day").global_day_rows())
 
 
 def stream_user_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingested_feed(spark, source_dir).user_day_rows()
+    return _ingested_feed(spark, source_dir, "user_day").user_day_rows()
 
 
 def stream_hourly_top_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,39 +36,33 @@ def quarantine(raw: DataFrame, cfg: WarehouseConfig) -> DataFrame:
 _CHUNK = 4096
 
 
-def _counted_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Distinct rows with their copy count ``_n`` and ``_first``: least on ``order`` in its group.
+def first_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per group equal on ``key``: the one least on ``order``.
 
-    Counting is an aggregate combined map-side, so a group holding a large
-    share of the input reaches the shuffle, and the per-group step, as a few
-    counts. Rows equal on ``key`` and ``order`` must be equal on every column.
+    The least row is an aggregate combined map-side, so a group that holds a
+    large share of the input reaches the shuffle as one row per task.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
-    rank = F.struct(*order)
-    return counted.withColumn(
-        "_first", rank.eqNullSafe(F.min(rank).over(Window.partitionBy(*key)))
-    )
-
-
-def first_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """One row per group equal on ``key``: the one least on ``order``."""
-    return _counted_copies(rows, key, order).where(F.col("_first")).drop("_n", "_first")
+    rest = [c for c in rows.columns if c not in key and c not in order]
+    least = rows.groupBy(*key).agg(F.min(F.struct(*order, *rest)).alias("_least"))
+    return least.select(*[c if c in key else F.col("_least")[c].alias(c) for c in rows.columns])
 
 
 def surplus_copies(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Every row beyond the first of each group equal on ``key``, unchanged.
 
-    The first of a group is the row least on ``order``. The surplus of each
-    distinct row is re-expanded in chunks of at most 4096 rows, and the
-    chunks are spread over tasks by key and chunk number, so no task writes
-    more than a chunk of one group's copies.
+    The first of a group is the row least on ``order``. Each distinct row
+    counts its copies, less one if it is the first of its group. The surplus
+    is re-expanded in chunks of at most 4096 rows, and the chunks are spread
+    over tasks by row and chunk number, so no task holds a whole group.
     """
-    surplus = _counted_copies(rows, key, order).withColumn(
-        "_extra", F.col("_n") - F.when(F.col("_first"), 1).otherwise(0)
-    ).where(F.col("_extra") > 0)
+    copies = rows.withColumn("_n", F.lit(1).cast("long"))
+    firsts = first_copies(rows, key, order).withColumn("_n", F.lit(-1).cast("long"))
+    surplus = (
+        copies.unionByName(firsts).groupBy(*rows.columns).agg(F.sum("_n").alias("_extra")).where(F.col("_extra") > 0)
+    )
     chunks = surplus.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / _CHUNK)))
-    ).repartition(*key, "_chunk")
+    ).repartition(*rows.columns, "_chunk")
     size = F.least(F.lit(_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * _CHUNK)
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(
         *rows.columns

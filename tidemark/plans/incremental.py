@@ -41,9 +41,13 @@ log = logging.getLogger(__name__)
 FACT_BATCHES = StructType(FACT.fields + [StructField("batch", StringType())])
 
 
-def load_delivery(lines: DataFrame, quarantine_table: str | None = None) -> DataFrame:
+def load_delivery(
+    lines: DataFrame, quarantine_table: str | None = None, loaded_table: str | None = None
+) -> DataFrame:
     """Typed rows of a CSV delivery; rejected lines go to ``quarantine_table``.
 
+    With ``loaded_table`` the typed rows are stored there and read back, so
+    that the steps of a merge do not parse the text again.
     Logs loaded and rejected line counts, the load check of a delivery.
     """
     if quarantine_table is not None:
@@ -55,7 +59,10 @@ def load_delivery(lines: DataFrame, quarantine_table: str | None = None) -> Data
         counts["rejected"],
         counts["loaded"],
     )
-    return parse_log_lines(lines)
+    rows = parse_log_lines(lines)
+    if loaded_table is None:
+        return rows
+    return lines.sparkSession.read.schema(rows.schema).parquet(storage.replace_table(rows, loaded_table))
 
 
 def delivery_id(lines: DataFrame) -> str:
