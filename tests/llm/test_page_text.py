@@ -17,6 +17,9 @@ CASES = [
     ("<ul><li>one<li>two</ul><form>f<p>g</form>tail", "one\ntwo\ntail"),
     ('<p title="a > b">q</p><div class=ad>buy</div>', "q"),
     ("<article><p><b>unclosed<br><p>next</p></article>", "unclosed\nnext"),
+    ('<article class="post-12 category-social"><p>a</p><div class="social">s</div></article>', "a"),
+    ('<div class="content right-sidebar">b<article><p>a</p></article></div><div class="sidebar">s</div>', "a"),
+    ('<div id="banner-page"><div class="no-share related"><main>m</main></div></div>', "m"),
 ]
 
 

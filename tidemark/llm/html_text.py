@@ -3,7 +3,8 @@
 Every element's subtree gets a hash. Spark counts, for each host, on how many
 different pages a subtree occurs; those found on many are the site's template
 and are deleted. Elements that are never text, such as menus, forms and
-adverts, go by their tag or class even if they occur once.
+adverts, go by their tag or class even if they occur once. An article and what
+it lies in stay whatever their class says: sites put topics and layout there.
 """
 
 from __future__ import annotations
@@ -73,7 +74,9 @@ class Element:
     tag: str
     parent: int
     dropped: bool
-    main: bool  # whether it is an article or lies in one
+    main: bool = False  # whether it is an article or lies in one
+    surrounds: bool = False  # whether its class, id or role says that it is no part of an article
+    around: bool = False  # whether an article lies in it
     parts: list[bytes] = field(default_factory=list)
     mark: int = 0
     has_text: bool = False
@@ -95,7 +98,7 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
     Unclosed elements end with their parent. The first element is the page itself.
     """
     page = page or ""
-    elements = [Element("", -1, False, False)]
+    elements = [Element("", -1, False)]
     blocks: list[tuple[str, int]] = []
     text: list[str] = []
     open_: list[int] = [0]
@@ -150,11 +153,15 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
         if tag in VOID or attributes.endswith("/") and tag in ("svg", "path"):
             owner = open_[-1]
             continue
-        above = elements[open_[-1]]
-        dropped = above.dropped or tag in NEVER_TEXT
-        if not dropped and tag not in ("html", "body", "main") and attributes:
-            dropped = _surrounds(attributes)
-        elements.append(Element(tag, open_[-1], dropped, not dropped and (above.main or tag in MAIN)))
+        element = Element(tag, open_[-1], elements[open_[-1]].dropped or tag in NEVER_TEXT)
+        if not element.dropped and tag in MAIN:
+            above = element.parent
+            while above >= 0 and not elements[above].around:
+                elements[above].around = True
+                above = elements[above].parent
+        elif not element.dropped and tag not in ("html", "body") and attributes:
+            element.surrounds = _surrounds(attributes)
+        elements.append(element)
         if tag in RAW:
             end = _RAW_END[tag].search(page, at)
             elements[-1].parts.append(page[at : end.start() if end else len(page)].encode("utf-8", "surrogatepass"))
@@ -167,6 +174,10 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
     text.append(page[at:])
     end_block()
     close(0)
+    for element in elements[1:]:
+        above = elements[element.parent]
+        element.dropped |= above.dropped or element.surrounds and not element.around
+        element.main = not element.dropped and (above.main or element.tag in MAIN)
     return elements, blocks
 
 
@@ -176,17 +187,10 @@ def _repeatable(elements: list[Element]) -> list[int]:
     Paragraphs, headings and list items of an article are its own text
     however often they occur, as are the elements around an article.
     """
-    around = set()
-    for element in elements:
-        if element.main and element.tag in MAIN:
-            above = element.parent
-            while above >= 0 and above not in around:
-                around.add(above)
-                above = elements[above].parent
     return [
         i
         for i, e in enumerate(elements)
-        if i and e.has_text and i not in around and not (e.main and (e.tag in PROSE or e.tag in MAIN))
+        if i and e.has_text and not e.around and not (e.main and (e.tag in PROSE or e.tag in MAIN))
     ]
 
 
