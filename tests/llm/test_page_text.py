@@ -45,3 +45,15 @@ def test_recurring_subtrees_go_and_articles_stay(spark):
     assert found[7] == "Text 7" and found[101] == "Text 1\nOur shop since 1999"
     assert found[205] == "Same news" and found[300] == "Our shop since 1999" and found[301] == found[302] == ""
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_templates_of_a_large_host_need_no_more_pages(spark):
+    menu, box = "<div><ul><li>Shoes<li>Hats</ul></div>", "<div>Read our offers</div>"
+    rows = [(i, "http://a.com/x", f"{menu if i < 12 else ''}<p>Text {i}</p>") for i in range(300)]
+    rows += [(i, "http://a.com/y", f"<article><p>News {i}</p>{box if i < 312 else ''}</article>") for i in range(300, 400)]
+    rows += [(i, "http://a.com/z", f"<p>Text {i}</p><div>On few pages</div>") for i in range(400, 409)]
+    pages = spark.createDataFrame(rows, "id int, url string, html string")
+    found = {r.page.id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {
+        i: f"News {i}" if 300 <= i < 400 else f"Text {i}" + "\nOn few pages" * (i >= 400) for i in range(409)
+    }

@@ -14,7 +14,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -210,38 +209,50 @@ def main_text(page: str | None, templates: frozenset[int]) -> str:
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each page's subtrees once, with a hash of its text and whether ``main_text`` would return the subtree."""
     for batch in batches:
-        hosts, bodies, marks = [], [], []
-        for host, page in zip(batch["host"], batch["html"]):
+        rows = []
+        for host, content, page in zip(batch["host"], batch["content"], batch["html"]):
             elements, blocks = parse(page)
             body = "\n".join(text for text, at in blocks if not elements[at].dropped)
-            found = {elements[i].mark for i in _repeatable(elements)}
-            hosts += [host] * len(found)
-            bodies += [xxhash.xxh3_64_intdigest(body.encode("utf-8", "surrogatepass")) - (1 << 63)] * len(found)
-            marks += found
-        yield pd.DataFrame({"host": hosts, "body": bodies, "mark": marks}).astype({"body": "int64", "mark": "int64"})
-
-
-def site_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
-    """(host, marks): hashes of the subtrees that recur on each host.
-
-    ``pages`` has ``host`` and ``html``. A subtree is a template if it occurs on
-    at least ``min_pages`` pages with different text, and on ``min_share`` of
-    the host's. That share bounds the length of ``marks`` by the elements of a
-    page, whatever the size of the host. Pages without a host share no template.
+            body = xxhash.xxh3_64_intdigest(body.encode("utf-8", "surrogatepass")) - (1 << 63)
+            inside = any(e.main for e in elements)
+            found: dict[int, bool] = {}
+            for i in _repeatable(elements):
+                e = elements[i]
+                found[e.mark] = found.get(e.mark, False) or not e.dropped and (e.main or not inside)
+            rows += [(host, content, body, mark, shown) for mark, shown in found.items()]
+        yield pd.DataFrame(rows, columns=["host", "content", "body", "mark", "shown"])
+
+
+def site_templates(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+    """(host, content, marks): hashes of the subtrees to delete from each page that has any.
+
+    ``pages`` has ``host``, ``html`` and ``content``, a hash of ``html``. A
+    subtree is a template if it occurs on at least ``min_pages`` pages of its
+    host with different text, however many pages the host has. ``marks`` holds
+    subtrees of the page itself, so the page's elements bound its length. Pages
+    without a host share no template.
     """
     seen = staged(
-        pages.where("host != ''").mapInPandas(_marks, "host string, body long, mark long").distinct(), "page-subtrees"
+        pages.where("host != ''")
+        .mapInPandas(_marks, "host string, content long, body long, mark long, shown boolean")
+        .distinct(),
+        "page-subtrees",
     )
-    sizes = seen.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    return (
-        seen.groupBy("host", "mark")
+    templates = (
+        seen.select("host", "body", "mark")
+        .distinct()
+        .groupBy("host", "mark")
         .agg(F.count("*").alias("on"))
         .where(F.col("on") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("on") >= min_share * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_list("mark").alias("marks"))
+        .select("host", "mark")
+    )
+    return (
+        seen.where("shown")
+        .join(templates, ["host", "mark"])
+        .groupBy("host", "content")
+        .agg(F.collect_set("mark").alias("marks"))
     )
 
 
@@ -254,16 +265,16 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", **limit
     """
     host, _ = split_url(F.col(url))
     others = F.struct(*[F.col(c) for c in pages.columns if c != page])
-    rows = pages.select(others.alias("page"), host.alias("host"), F.col(page).alias("html"))
-    templates = staged(site_templates(rows.select("host", "html"), **limits), "page-templates")
+    rows = pages.select(
+        others.alias("page"), host.alias("host"), F.xxhash64(page).alias("content"), F.col(page).alias("html")
+    )
+    templates = staged(site_templates(rows.select("host", "content", "html"), **limits), "page-templates")
 
     @F.pandas_udf("string")
     def text_of(texts: pd.Series, marks: pd.Series) -> pd.Series:
-        known: dict[bytes, frozenset[int]] = {}
-        out = []
-        for text, found in zip(texts, marks):
-            found = np.zeros(0, np.int64) if found is None else np.asarray(found, np.int64)
-            out.append(main_text(text, known.setdefault(found.tobytes(), frozenset(found.tolist()))))
-        return pd.Series(out, dtype=object)
-
-    return rows.join(templates, "host", "left").select("page", text_of("html", "marks").alias("text"))
+        return pd.Series(
+            [main_text(text, frozenset(() if found is None else found)) for text, found in zip(texts, marks)],
+            dtype=object,
+        )
+
+    return rows.join(templates, ["host", "content"], "left").select("page", text_of("html", "marks").alias("text"))
