@@ -14,7 +14,7 @@ from tidemark.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language."""
+    """Drop documents without a main language, and those that do not read like any language of the corpus."""
     return language.keep_known_language(docs, language.fit_languages(docs))
 
 

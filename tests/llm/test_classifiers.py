@@ -31,6 +31,27 @@ def test_language_of_unseen_texts(spark, source):
     assert (rows.lang == rows.lang_pred).mean() > 0.97
 
 
+def test_only_texts_in_a_learned_language_stay(spark, source):
+    docs = queries.read_text_table(spark, source, "documents")
+    held_out = queries.fold("doc_id", 3) == 1
+    model = language.fit_languages(docs.where(~held_out))
+    unseen = docs.where(held_out).where("lang is not null")
+    assert language.keep_known_language(unseen, model).count() == unseen.count()
+    # Made-up gibberish, and sentences in languages that the documents do not hold.
+    foreign = [
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι",
+        "人人生而自由在尊严和权利上一律平等",
+        "wszyscy ludzie rodzą się wolni i równi pod względem swej godności",
+        "asdkjh qwpoei zxmnbv qlwkej rtyvbn fghjkl",
+        "the end Όλοι οι άνθρωποι γεννιούνται ελεύθεροι",
+    ]
+    rows = spark.createDataFrame([(text,) for text in foreign], "text string")
+    assert language.keep_known_language(rows, model).count() == 0
+    found = {r.text: r.f for r in rows.select("text", language.language_of(rows.text, model).alias("f")).collect()}
+    assert [found[text].lang for text in (foreign[0], foreign[1], foreign[4])] == ["und"] * 3
+    assert [s.lang for s in found[foreign[4]].spans][-1] == "und"
+
+
 def test_toxicity_of_unseen_texts(spark, source):
     rows = held_out(spark, source, queries.document_toxicity(spark, source), "toxic")
     assert (rows.toxic == rows.predicted).mean() > 0.9
@@ -51,11 +72,12 @@ def test_mixed_text_is_cut_into_spans(spark):
 
 
 def test_odd_rows_are_kept_or_dropped_as_stated(spark, odd):
-    train = spark.createDataFrame([(i, "abc def " * 5, "en") for i in range(9)], "doc_id long, text string, lang string")
+    train = spark.createDataFrame([(i, "a word or two " * 5, "en") for i in range(9)], "doc_id long, text string, lang string")
     model = language.fit_languages(train)
     rows = odd.select("text", language.language_of(odd.text, model).alias("f")).collect()
     assert {r.text: r.f.lang for r in rows if not r.text or "12" in r.text} == {None: "und", "": "und", "12 !?": "und"}
-    assert language.keep_known_language(odd, model).count() == 5
+    kept = [r.text for r in language.keep_known_language(odd, model).collect()]
+    assert len(kept) == 4 and all(text.startswith("word") for text in kept)
     nothing = language.fit_languages(train.limit(0))
     assert language.keep_known_language(odd, nothing).count() == 0
 

@@ -2,7 +2,8 @@
 
 Each word is scored in every language by its letter trigrams. The scripts a
 language is written in narrow the candidates, then a Viterbi pass with a
-penalty for switching languages labels the spans of mixed text.
+penalty for switching languages labels the spans of mixed text. How probable
+its trigrams are in the languages found tells text from gibberish.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ class LanguageModel:
     """Trigram log-probabilities and scripts of each language."""
 
     languages: list[str]
-    weights: np.ndarray  # (2**BITS, languages)
+    weights: np.ndarray  # (2**BITS, languages), each row less its mean
+    means: np.ndarray  # (2**BITS,): those means, against trigrams that are all as frequent
     writes: np.ndarray  # (scripts, languages): whether the language uses the script
-    common: int  # the language with the most training letters
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,13 +88,12 @@ def fit_languages(
 
     seen = table("gram", 1 << BITS)
     chance = 0.99 * seen / np.maximum(seen.sum(0), 1) + 0.01 / (1 << BITS)
-    weights = np.log(chance)
-    weights -= weights.mean(1, keepdims=True)
+    weights = np.log(chance * (1 << BITS))
+    means = weights.mean(1)
+    weights -= means[:, None]
     used = table("script", len(grams.SCRIPT_NAMES))
     writes = used >= min_script_share * np.maximum(used.sum(0), 1)
-    return LanguageModel(
-        languages, weights.astype(np.float32), writes, int(np.argmax(used.sum(0)))
-    )
+    return LanguageModel(languages, weights.astype(np.float32), means.astype(np.float32), writes)
 
 
 def switching_path(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -124,55 +124,71 @@ def switching_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def label_words(
     text: str | None, model: LanguageModel, penalty: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First index, end index and language number of each word of ``text``."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """First index, end index and language number of each word of ``text``, and how well they fit.
+
+    Words in a script that no language is written in have the number after the
+    last language's. The fit is the mean of the other words' trigram scores.
+    """
     codes = grams.letters(text or "")
     packed, at = grams.squeezed(codes)
     gaps = np.flatnonzero(packed == 0)
     if len(gaps) < 2 or not model.languages:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), 0.0
     first, last = at[gaps[:-1] + 1], at[gaps[1:] - 1]
     buckets = grams.gram_buckets(packed, (3,), BITS)[0]
     scores = np.add.reduceat(model.weights[buckets], gaps[:-1], axis=0)
     allowed = model.writes[grams.scripts(packed[gaps[:-1] + 1])]
-    known = allowed.any(1, keepdims=True)
-    scores = np.where(known, np.where(allowed, scores, _EXCLUDED), 0)
-    return first, last + 1, switching_path(scores, penalty)
+    known = allowed.any(1)
+    path = switching_path(np.where(known[:, None], np.where(allowed, scores, _EXCLUDED), 0), penalty)
+    fits = scores[np.arange(len(path)), path] + np.add.reduceat(model.means[buckets], gaps[:-1])
+    sizes = np.diff(np.append(gaps[:-1], len(buckets)))
+    fit = float(fits[known].sum() / max(1, sizes[known].sum()))
+    return first, last + 1, np.where(known, path, len(model.languages)), fit
 
 
 def language_of(text: Column, model: LanguageModel, penalty: float = 20.0) -> Column:
-    """Struct of the main language, its share of the letters, and the labelled spans.
+    """Struct of the main language, its share of the letters, the text's fit, and the labelled spans.
 
-    ``lang`` covers the most letters of the text (the first by name on a tie);
-    it is ``und``, with share 0 and no spans, if the text is null or has no
-    letters. Letters of a script that no language is written in go with their
-    neighbours, and alone count for the most common language.
+    ``lang`` covers the most letters of the text (the first by name on a tie).
+    Letters of a script that no language is written in are ``und``. If they are
+    the most, or the text is null or has no letters, so is ``lang``, with share
+    0. ``fit`` is the mean log-probability of the other letters' trigrams in
+    their language, above 0 if they are likelier there than letters at random.
     """
+    names = [*model.languages, UNDETERMINED]
 
-    @F.pandas_udf("lang string, share double, spans array<struct<first:int,last:int,lang:string>>")
+    @F.pandas_udf("lang string, share double, fit double, spans array<struct<first:int,last:int,lang:string>>")
     def label(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
-            first, end, path = label_words(value, model, penalty)
+            first, end, path, fit = label_words(value, model, penalty)
             if not len(path):
-                rows.append((UNDETERMINED, 0.0, []))
+                rows.append((UNDETERMINED, 0.0, 0.0, []))
                 continue
-            size = np.bincount(path, weights=end - first, minlength=len(model.languages))
+            size = np.bincount(path, weights=end - first, minlength=len(names))
             cuts = np.flatnonzero(np.diff(path)) + 1
             spans = [
-                {"first": int(first[a]), "last": int(end[b - 1]), "lang": model.languages[path[a]]}
+                {"first": int(first[a]), "last": int(end[b - 1]), "lang": names[path[a]]}
                 for a, b in zip([0, *cuts], [*cuts, len(path)])
             ]
             main = int(np.argmax(size))
-            rows.append((model.languages[main], float(size[main] / size.sum()), spans))
-        return pd.DataFrame(rows, columns=["lang", "share", "spans"])
+            share = float(size[main] / size.sum()) if main < len(model.languages) else 0.0
+            rows.append((names[main], share, fit, spans))
+        return pd.DataFrame(rows, columns=["lang", "share", "fit", "spans"])
 
     return label(text)
 
 
 def keep_known_language(
-    docs: DataFrame, model: LanguageModel, text: str = "text", min_share: float = 0.5
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_share: float = 0.5, min_fit: float = 0.0
 ) -> DataFrame:
-    """Documents of which one language covers at least ``min_share`` of the letters."""
+    """Documents written in a learned language.
+
+    One language must cover at least ``min_share`` of the letters, and the
+    text's fit must exceed ``min_fit``. Texts that the model has not seen have
+    a fit well above 0 in their own language; gibberish and other languages in
+    the same script lie below.
+    """
     found = language_of(F.col(text), model)
-    return docs.where(found["share"] >= min_share)
+    return docs.where((found["share"] >= min_share) & (found["fit"] > min_fit))
