@@ -115,3 +115,12 @@ def test_quantisation_error_is_bounded():
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert embeddings.near_duplicate_vectors(none).count() == 0
+
+
+def test_repeated_rows_leave_one_and_texts_sharing_an_id_are_judged_apart(spark):
+    one, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    rows = [(1, one), (1, one), (1, one), (2, other), (3, other), (3, "quite another text than the others here")]
+    rows += [(None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in minhash.drop_near_duplicates(docs).collect())
+    assert kept == [(0, one), (0, one), (1, one), (2, other), (3, rows[5][1])]

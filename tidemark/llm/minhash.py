@@ -393,11 +393,24 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Rows without an id cannot be grouped and stay.
+    Of rows with the same id and text one stays at most. Different texts under
+    one id are documents of their own, and of those alike the first by text
+    stays. Rows without an id cannot be grouped and stay.
     """
-    found = near_duplicates(docs, key=key, **settings)
+    named = docs.where(F.col(key).isNotNull())
+    if named.groupBy(key).count().where("count > 1").isEmpty():
+        return _without_copies(docs, key, text, **settings)
+    number = max(docs.columns, key=len) + "_number"
+    ordered = named.dropDuplicates([key, text]).orderBy(F.col(key).cast("long"), text)
+    numbered = staged(ordered.withColumn(number, F.monotonically_increasing_id()), "minhash-numbered")
+    kept = _without_copies(numbered, number, text, **settings).drop(number)
+    return kept.unionByName(docs.where(F.col(key).isNull()))
+
+
+def _without_copies(docs: DataFrame, key: str, text: str, **settings) -> DataFrame:
+    found = near_duplicates(docs, text=text, key=key, **settings)
     copies = found.where("id != component").select(F.col("id").alias("_copy"))
     return docs.join(copies, docs[key] == copies["_copy"], "left_anti")
