@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidemark.llm import language, quality, queries, toxicity
+from tidemark.llm.staging import even_sample
 
 ODD = [(1, None), (2, ""), (3, "12 !?"), (4, "Ωμέγα"), (5, "word " * 50_000), (6, "word"), (6, "word"), (None, "word")]
 
@@ -52,6 +53,17 @@ def test_only_texts_in_a_learned_language_stay(spark, source):
     assert [s.lang for s in found[foreign[4]].spans][-1] == "und"
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(i, "the cat and the dog went home", "en") for i in range(20_000)]
+    rows += [(20_000 + i, "der hund und die katze gehen heim", "de") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, sample_rows=100)
+    assert model.languages == ["de", "en"]
+    drawn = even_sample(docs, docs.lang, docs.doc_id, 100).groupBy("lang").count().collect()
+    sizes = {r["lang"]: r["count"] for r in drawn}
+    assert sizes["de"] == 5 and 50 < sizes["en"] < 150
+
+
 def test_toxicity_of_unseen_texts(spark, source):
     rows = held_out(spark, source, queries.document_toxicity(spark, source), "toxic")
     assert (rows.toxic == rows.predicted).mean() > 0.9

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import grams
-from tidemark.llm.staging import hashed_sample
+from tidemark.llm.staging import even_sample
 
 UNDETERMINED = "und"
 BITS = 16
@@ -64,12 +64,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about ``sample_rows`` documents, chosen by a hash of ``key``.
 
+    The languages share that number evenly, so a rare one is learned however
+    many documents the others have; what it does not need goes to the others.
     Rows without text or language are left out. A language counts as written
     in a script that makes up ``min_script_share`` of its letters. With no
     row to learn from, every text is undetermined.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sample = hashed_sample(known, F.col(key), sample_rows)
+    sample = even_sample(known, F.col(lang), F.col(key), sample_rows)
     counts = (
         sample.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
         .mapInPandas(_count, "kind string, lang string, slot long, n long")

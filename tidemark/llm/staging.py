@@ -31,3 +31,20 @@ def hashed_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+
+
+def even_sample(df: DataFrame, group: Column, key: Column, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, as evenly from each ``group`` as their sizes allow.
+
+    Groups smaller than their part are taken whole and leave the rest to the
+    larger ones. There must be few groups, and none of them null.
+    """
+    sizes = sorted((r["count"], r["name"]) for r in df.groupBy(group.cast("string").alias("name")).count().collect())
+    if sum(size for size, _ in sizes) <= rows:
+        return df
+    limits = []
+    for at, (size, name) in enumerate(sizes):
+        part = min(size, rows / (len(sizes) - at))
+        rows -= part
+        limits += [F.lit(name), F.lit(int((1 << 30) * part / size))]
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.create_map(*limits)[group.cast("string")])
