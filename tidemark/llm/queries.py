@@ -14,6 +14,8 @@ from tidemark.llm import (
     packing,
     pieces,
     quality,
+    search,
+    sequences,
     toxicity,
     urls,
 )
@@ -146,3 +148,15 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     found = html_text.extract_text(read_text_table(spark, source_dir, "pages"))
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's token ids lie when all are packed into sequences of 2,048."""
+    pieces = sequences.token_pieces(read_text_table(spark, source_dir, "documents"))
+    return sequences.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that come closest to each benchmark item."""
+    docs = read_text_table(spark, source_dir, "documents")
+    return search.search_documents(docs, read_text_table(spark, source_dir, "benchmark"))
