@@ -14,6 +14,8 @@ longest piece, it is fixed for good. What remains is packed best fit first.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -32,35 +34,52 @@ from tidemark.llm.staging import staged
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-_KNOWN_WORDS = 300_000
-_WORD_BYTES = 48
+_KNOWN_PARTS = 600_000
+_PART_BYTES = 48
 
+# A word of Latin letters, perhaps with one mark behind it. Apostrophes can start
+# a token with letters, and angle brackets a control token, so they are left out.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:;=?@]?)")
 
-class _WordIds:
-    """Token ids of texts, as little-endian 32-bit numbers.
 
-    The tokenizer never joins text across white space, so the ids of a text are
-    those of its space-separated parts, and frequent parts are looked up once.
+class _WordIds(dict):
+    """Token ids of the parts of texts between white space, as little-endian 32-bit numbers.
+
+    The tokenizer never joins text across white space, nor letters with marks,
+    so the ids of a text are those of its parts, and each part is worked out once.
+    Plain words, which are most, go straight to the merging model: spelling them
+    in its alphabet is a fixed replacement per letter.
     """
 
     def __init__(self, model: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, text: bytes) -> bytes:
-        parts = text.split()
-        new = {part for part in parts if part not in self.known}
-        if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known = {}
-            new = set(parts)
-        words = [part.decode(errors="replace") for part in new]
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known |= {part: np.array(one.ids, "<u4").tobytes() for part, one in zip(new, found)}
-        ids = b"".join(map(self.known.__getitem__, parts))
-        for part in new:
-            if len(part) > _WORD_BYTES:
-                del self.known[part]
-        return ids
+        self.merge = self.tokenizer.model.tokenize
+        letters = [chr(code) for code in range(0x41, 0x100) if _PLAIN_WORD.fullmatch(chr(code))]
+        self.spelling = str.maketrans({letter: self._spelled(letter) for letter in letters})
+
+    def _spelled(self, letter: str) -> str:
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
+
+    def __missing__(self, part: bytes) -> bytes:
+        text = part.decode(errors="replace")
+        if plain := _PLAIN_WORD.fullmatch(text):
+            word, mark = plain.groups()
+            tokens = self.merge(word.translate(self.spelling))
+            ids = [token.id for token in (tokens + self.merge(mark) if mark else tokens)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = array("I", ids).tobytes()
+        if len(part) <= _PART_BYTES:
+            if len(self) >= _KNOWN_PARTS:
+                self.clear()
+            self[part] = found
+        return found
+
+    def of(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)
@@ -94,7 +113,7 @@ def token_pieces(
             for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
                 rows, numbers, starts, lengths, cuts = [], [], [], [], []
                 for row, value in enumerate(part.column("text").to_pylist()):
-                    ids = word_ids(value or b"") + end
+                    ids = word_ids.of(value or b"") + end
                     for number, at in enumerate(range(0, len(ids), 4 * length)):
                         rows.append(row)
                         numbers.append(number)
