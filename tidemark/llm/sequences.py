@@ -308,7 +308,7 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), F.concat).alias("ids"),
+        F.aggregate("parts.ids", F.lit(b""), lambda ids, part: F.concat(ids, part)).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.length").alias("lengths"),
     )

@@ -27,11 +27,15 @@ def count_words(words: DataFrame, word: str = "word", min_length: int = 5, min_c
     return found.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
+def _places(word: Column) -> Column:
+    """1 to the length of ``word``; nothing for an empty one."""
+    return F.slice(F.sequence(F.lit(0), F.length(word)), F.lit(2), F.length(word))
+
+
 def _reduced(word: Column, symbols: int) -> Column:
     """``word`` with each character hashed to one of ``symbols`` letters."""
     letters = F.transform(
-        F.sequence(F.lit(1), F.length(word)),
-        lambda at: F.char(F.lit(48) + F.ascii(F.substr(word, at, F.lit(1))) % symbols),
+        _places(word), lambda at: F.char(F.lit(48) + F.ascii(F.substr(word, at, F.lit(1))) % symbols)
     )
     return F.array_join(letters, "")
 
@@ -43,7 +47,7 @@ def _neighbourhood(reduced: Column, symbols: int) -> Column:
     deletion in the other word, and a replacement by a lower symbol is one by
     a higher symbol there, so neither is generated twice.
     """
-    places = F.sequence(F.lit(1), F.length(reduced))
+    places = _places(reduced)
 
     def around(at: Column, put: Column) -> Column:
         return F.concat(F.substr(reduced, F.lit(1), at - 1), put, F.substr(reduced, at + 1))
