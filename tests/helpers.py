@@ -6,7 +6,7 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ("behavior_log", "behavior_feed", "log_lines", "promo_days")
+TABLES = ("behavior_log", "behavior_feed", "log_lines", "promo_days", "item_prices")
 
 
 def normalise(rows) -> list[tuple]:

@@ -7,6 +7,7 @@ from tidemark.functions.columns import (
     ratio,
     seconds_between,
     totals,
+    wide_ratio,
 )
 
-__all__ = ["exact_ge", "exact_lt", "local_time", "ratio", "seconds_between", "totals"]
+__all__ = ["exact_ge", "exact_lt", "local_time", "ratio", "seconds_between", "totals", "wide_ratio"]

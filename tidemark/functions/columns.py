@@ -31,6 +31,15 @@ def ratio(a: Column | str, b: Column | str, scale: int = 4) -> Column:
     return quotient / F.lit(float(unit))
 
 
+def wide_ratio(a: Column | str, b: Column | str, scale: int = 4) -> Column:
+    """Like ``ratio``, for sums of money: any non-negative long divides exactly."""
+    a, b = (_col(c).cast("decimal(20,0)") for c in (a, b))
+    unit = 10**scale
+    double = F.lit(2 * unit).cast("decimal(12,0)")
+    quotient = F.call_function("div", a * double + b, F.nullif(b * F.lit(2).cast("decimal(1,0)"), F.lit(0).cast("decimal(22,0)")))
+    return quotient / F.lit(float(unit))
+
+
 def exact_ge(a: Column | str, b: Column | str, c: Column | str, d: Column | str) -> Column:
     """``a / b >= c / d`` compared exactly, for positive ``b`` and ``d``."""
     return _col(a).cast("decimal(38,0)") * _col(d).cast("decimal(38,0)") >= _col(

@@ -2,7 +2,8 @@
 
 ``source_dir`` holds the input tables as ``<name>.parquet``: ``behavior_log``
 (the raw event log), ``behavior_feed`` (the delivery stream), ``log_lines``
-(delivered CSV text) and ``promo_days`` (the promotion calendar). Jobs that
+(delivered CSV text), ``item_prices`` (the price list) and ``promo_days``
+(the promotion calendar). Jobs that
 store tables write under a fresh folder of the session's checkpoint folder.
 All use the default window, 2017-11-25 to 2017-12-03 at UTC+8.
 """
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators import (
+    affinity,
     clean,
     conversion,
     models,
     products,
     quality,
     reports,
+    revenue,
     sketches,
     summaries,
     traffic,
@@ -31,6 +34,7 @@ from tidemark.schemas import FACT_COLUMNS
 from tidemark.streaming.feed import FeedIngest
 from tidemark.sources import (
     read_behavior_log,
+    read_item_prices,
     read_log_lines,
     read_promo_days,
     rejected_log_lines,
@@ -541,3 +545,55 @@ def item_repurchase_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crawler_excluded_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.crawler_excluded_daily_trend(_summary(spark, source_dir, "dws_user_day"), 1000)
+
+
+def purchase_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conversion.purchase_paths(clean_events(spark, source_dir))
+
+
+# Revenue ----------------------------------------------------------------------
+
+
+def _prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_item_prices(spark, f"{source_dir}/item_prices.parquet")
+
+
+def priced_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all purchases with their prices, for the revenue reports, and return them as stored."""
+    root = storage.new_run_folder(spark, "priced_purchases")
+    purchases = revenue.priced_purchases(clean_events(spark, source_dir), _prices(spark, source_dir), CFG)
+    return spark.read.parquet(storage.replace_table(purchases, f"{root}/priced_purchases"))
+
+
+def gmv_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.gmv_contribution(
+        priced_purchases(spark, source_dir), rfm_segments(spark, source_dir), user_tenure(spark, source_dir)
+    )
+
+
+def gmv_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.gmv_change_drivers(
+        _summary(spark, source_dir, "dws_global_day"), priced_purchases(spark, source_dir)
+    )
+
+
+# Recommendations --------------------------------------------------------------
+
+
+def _interests(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Store what each shopper wants, since several joins read it; suspected crawlers are left out."""
+    wanted = affinity.interests(clean_events(spark, source_dir), suspect_crawler_users(spark, source_dir))
+    return spark.read.parquet(storage.replace_table(wanted, f"{root}/interests"))
+
+
+def related_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "related_items")
+    return affinity.related_items(_interests(spark, source_dir, root))
+
+
+def user_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store ten recommendations per shopper, replacing earlier ones whole, and return them as stored."""
+    root = storage.new_run_folder(spark, "user_recommendations")
+    wanted = _interests(spark, source_dir, root)
+    found = affinity.recommendations(wanted, affinity.related_items(wanted))
+    return spark.read.parquet(storage.replace_table(found, f"{root}/user_recommendations"))

@@ -155,3 +155,27 @@ def first_purchase_delay(events: DataFrame) -> DataFrame:
             F.coalesce("_before", F.lit(0)).cast("long").alias("events_before"),
         )
     )
+
+
+def purchase_paths(events: DataFrame) -> DataFrame:
+    """The behaviours that lead each user to the first purchase of an item, in order, with share and duration.
+
+    Each behaviour counts once, at its earliest second; those of one second
+    follow the order view, favourite, cart, purchase. Only the earliest times
+    of a pair are needed, so no pair's events are sorted.
+    """
+    order = ("pv", "fav", "cart", "buy")
+    first = events.groupBy("user_id", "item_id").agg(
+        *[F.min(F.when(_is(code), F.col("time_stamp"))).alias(code) for code in order]
+    )
+    steps = F.array(*[F.struct(F.col(code).alias("at"), F.lit(n).alias("n"), F.lit(code).alias("code")) for n, code in enumerate(order)])
+    taken = F.sort_array(F.filter(steps, lambda step: step["at"] <= F.col("buy")))
+    paths = (
+        first.where("buy is not null")
+        .select("buy", taken.alias("steps"))
+        .select(F.array_join("steps.code", ">").alias("path"), (F.col("buy") - F.col("steps")[0]["at"]).alias("seconds"))
+        .groupBy("path")
+        .agg(F.count("*").alias("pair_cnt"), F.median("seconds").alias("median_seconds"))
+    )
+    total = totals(paths, pairs=F.sum("pair_cnt"))["pairs"]
+    return paths.select("path", "pair_cnt", ratio("pair_cnt", total).alias("pair_share"), "median_seconds")

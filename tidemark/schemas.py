@@ -34,6 +34,14 @@ LOG_LINES = StructType(
     ]
 )
 
+ITEM_PRICES = StructType(
+    [
+        StructField("item_id", LongType()),
+        StructField("valid_from", LongType()),
+        StructField("price_cents", LongType()),
+    ]
+)
+
 PROMO_DAYS = StructType(
     [
         StructField("promo_date", DateType()),

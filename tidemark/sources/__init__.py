@@ -9,6 +9,7 @@ from tidemark.sources.csv_text import (
 from tidemark.sources.tables import (
     read_behavior_feed,
     read_behavior_log,
+    read_item_prices,
     read_log_lines,
     read_promo_days,
     with_file_order,
@@ -19,6 +20,7 @@ __all__ = [
     "read_behavior_feed",
     "read_behavior_log",
     "read_csv_deliveries",
+    "read_item_prices",
     "read_log_lines",
     "read_promo_days",
     "raw_rows",

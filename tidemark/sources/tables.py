@@ -27,6 +27,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.LOG_LINES)
 
 
+def read_item_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Price list: one row per item and second from which a price applies."""
+    return _read(spark, path, schemas.ITEM_PRICES)
+
+
 def read_promo_days(spark: SparkSession, path: str) -> DataFrame:
     """Promotion calendar: one row per day with its phase."""
     return _read(spark, path, schemas.PROMO_DAYS)

@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file is one SELECT over the input tables registered as
 views under their names (``behavior_log``, ``behavior_feed``, ``log_lines``,
-``promo_days``). They may use the named steps of ``_base.sql`` (clean events,
+``promo_days``, ``item_prices``). They may use the named steps of ``_base.sql`` (clean events,
 the summaries, RFM flags and segments, tenure). The tests run them in DuckDB
 and compare with the Spark jobs.
 """

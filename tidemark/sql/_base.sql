@@ -99,4 +99,40 @@ feed_global_day AS (
     SELECT event_date, CAST(sum(pv_cnt) AS BIGINT) AS pv_total, CAST(count(*) AS BIGINT) AS dau_total,
            CAST(sum(cart_cnt) AS BIGINT) AS cart_total, CAST(sum(fav_cnt) AS BIGINT) AS fav_total, CAST(sum(buy_cnt) AS BIGINT) AS buy_total
     FROM feed_user_day GROUP BY event_date
+),
+known_prices AS (
+    SELECT DISTINCT item_id, valid_from, price_cents FROM item_prices WHERE price_cents IS NOT NULL
+),
+purchases AS (
+    SELECT e.user_id, e.item_id, e.category_id, e.event_time, e.event_date, p.price_cents
+    FROM (SELECT * FROM events WHERE is_buy = 1) e
+    ASOF LEFT JOIN known_prices p ON e.item_id = p.item_id AND e.time_stamp >= p.valid_from
+),
+feed_purchases AS (
+    SELECT e.event_date, e.event_hour, p.price_cents
+    FROM (SELECT * FROM feed_events WHERE is_buy = 1) e
+    ASOF LEFT JOIN known_prices p ON e.item_id = p.item_id AND e.time_stamp >= p.valid_from
+),
+interests AS (
+    SELECT DISTINCT user_id, item_id FROM events
+    WHERE is_cart + is_fav + is_buy > 0
+      AND user_id NOT IN (SELECT user_id FROM user_day WHERE pv_cnt >= 1000)
+),
+fans AS (
+    SELECT item_id, count(*) AS users FROM interests GROUP BY item_id
+),
+related AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank
+    FROM (
+        SELECT a.item_id, b.item_id AS related_id, count(*) AS common_users,
+               count(*) / (any_value(fa.users) + any_value(fb.users) - count(*)) AS similarity
+        FROM interests a JOIN interests b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+        JOIN fans fa ON fa.item_id = a.item_id JOIN fans fb ON fb.item_id = b.item_id
+        GROUP BY a.item_id, b.item_id
+    )
+    QUALIFY rank <= 20
+),
+day_gmv AS (
+    SELECT g.*, CAST(coalesce((SELECT sum(price_cents) FROM purchases p WHERE p.event_date = g.event_date), 0) AS BIGINT) AS gmv_cents
+    FROM global_day g
 )
