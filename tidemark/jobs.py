@@ -31,6 +31,7 @@ from tidemark.operators import (
 )
 from tidemark.plans import incremental, storage, warehouse
 from tidemark.schemas import FACT_COLUMNS
+from tidemark.streaming import reminders, sales
 from tidemark.streaming.feed import FeedIngest
 from tidemark.sources import (
     read_behavior_log,
@@ -597,3 +598,18 @@ def user_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     wanted = _interests(spark, source_dir, root)
     found = affinity.recommendations(wanted, affinity.related_items(wanted))
     return spark.read.parquet(storage.replace_table(found, f"{root}/user_recommendations"))
+
+
+# Live boards over the feed -----------------------------------------------------
+
+
+def stream_live_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "live_gmv")
+    sales.run_board(spark, f"{source_dir}/behavior_feed*.parquet", _prices(spark, source_dir), CFG, root)
+    return sales.read_board(spark, root)
+
+
+def stream_cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "cart_reminders")
+    reminders.run_reminders(spark, f"{source_dir}/behavior_feed*.parquet", CFG, root)
+    return reminders.read_reminders(spark, CFG, root)

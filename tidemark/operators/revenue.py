@@ -80,7 +80,8 @@ def priced_purchases(events: DataFrame, prices: DataFrame, cfg: WarehouseConfig)
     )
 
 
-def _sales() -> list[Column]:
+def sales() -> list[Column]:
+    """Purchases, those without a price, and revenue, as aggregates over priced purchases."""
     return [
         F.count("*").alias("buy_cnt"),
         F.count_if(F.col("price_cents").isNull()).alias("unpriced_cnt"),
@@ -95,7 +96,7 @@ def gmv_contribution(purchases: DataFrame, segments: DataFrame, tenure: DataFram
     before they meet them, so a hot buyer is one row in the join.
     """
     sums = [F.sum(c).alias(c) for c in ("buy_cnt", "unpriced_cnt", "gmv_cents")]
-    buyers = purchases.groupBy("user_id").agg(*_sales())
+    buyers = purchases.groupBy("user_id").agg(*sales())
     buyers = buyers.join(segments.select("user_id", "segment"), "user_id").join(tenure.select("user_id", "user_type"), "user_id")
 
     def part(name: str, rows: DataFrame, member: str, aggregates: list[Column]) -> DataFrame:
@@ -103,9 +104,9 @@ def gmv_contribution(purchases: DataFrame, segments: DataFrame, tenure: DataFram
         return found.select(F.lit(name).alias("breakdown"), "*")
 
     parts = [
-        part("day", purchases, "event_date", _sales()),
-        part("category", purchases, "category_id", _sales()),
-        part("item", purchases, "item_id", _sales()),
+        part("day", purchases, "event_date", sales()),
+        part("category", purchases, "category_id", sales()),
+        part("item", purchases, "item_id", sales()),
         part("segment", buyers, "segment", sums),
         part("user_type", buyers, "user_type", sums),
     ]
