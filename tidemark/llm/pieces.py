@@ -61,7 +61,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text in batch["text"]:
             seen.update(split_words(text))
-            if len(seen) > 500_000:
+            if len(seen) > 100_000:
                 yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                 seen = Counter()
     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": str, "n": int})
@@ -155,38 +155,47 @@ def encode(
     known = {w: np.asarray(ids, np.int32).tobytes() for w, ids in zip(top["word"], top["ids"])}
     del top
 
+    def rare_words(text: str | None) -> list[str]:
+        return sorted(set(split_words(text)).difference(known))
+
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [sorted(set(split_words(t)).difference(known)) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "hash": np.repeat(batch["hash"].to_numpy(), [len(f) for f in found]),
-                    "word": [w for f in found for w in f],
-                }
-            ).astype({"hash": "int64", "word": str})
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                found = [rare_words(text) for text in part["text"]]
+                yield pd.DataFrame(
+                    {
+                        "hash": np.repeat(part["hash"].to_numpy(), [len(f) for f in found]),
+                        "place": [n for f in found for n in range(len(f))],
+                        "word": [w for f in found for w in f],
+                    }
+                ).astype({"hash": "int64", "place": "int32", "word": str})
 
     @F.arrow_udf("array<int>")
     def look_up(texts: pa.Array, extras: pa.Array) -> pa.Array:
         rows, found = extras.offsets.to_pylist(), extras.values
-        words, ids = found.field("word").to_pylist(), found.field("ids")
+        places, ids = found.field("place").to_pylist(), found.field("ids")
         starts, values = ids.offsets.to_pylist(), ids.values.to_numpy()
         out = []
         for i, value in enumerate(texts):
-            own = {words[j]: values[starts[j] : starts[j + 1]].tobytes() for j in range(rows[i], rows[i + 1])}
-            out.append(b"".join([known.get(w) or own[w] for w in split_words(value.as_py())]))
+            text = value.as_py()
+            rare = rare_words(text)
+            own = {rare[places[j]]: values[starts[j] : starts[j + 1]].tobytes() for j in range(rows[i], rows[i + 1])}
+            out.append(b"".join([known.get(w) or own[w] for w in split_words(text)]))
         ends = np.cumsum([0, *map(len, out)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
 
     mark = F.xxhash64(docs[key], docs[text])
+    # A text's rare words are known by their place in its sorted list, so only ids travel back to it.
     # Partitioned by word, repeated rows are dropped and words looked up without a further shuffle.
     extras = (
         docs.select(mark.alias("hash"), F.col(text).alias("text"))
-        .mapInPandas(rare, "hash long, word string")
+        .mapInPandas(rare, "hash long, place int, word string")
         .repartition("word")
         .distinct()
         .join(words.select("word", "ids"), "word")
         .groupBy("hash")
-        .agg(F.collect_list(F.struct("word", "ids")).alias("_extras"))
+        .agg(F.collect_list(F.struct("place", "ids")).alias("_extras"))
         .withColumnRenamed("hash", "_hash")
     )
     kept = [docs[c] for c in docs.columns if c != out]
