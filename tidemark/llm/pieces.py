@@ -56,15 +56,28 @@ def split_words(text: str | None) -> list[str]:
     return _WORDS.findall(text or "")
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen: Counter[str] = Counter()
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in portions of a few hundred rows, so that few texts are Python objects at a time."""
     for batch in batches:
-        for text in batch["text"]:
-            seen.update(split_words(text))
-            if len(seen) > 100_000:
-                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                seen = Counter()
-    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": str, "n": int})
+        for at in range(0, len(batch), 250):
+            yield batch.slice(at, 250)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"]
+        )
+
+    for portion in _portions(batches):
+        for text in portion.column("text"):
+            seen.update(split_words(text.as_py()))
+        if len(seen) > 100_000:
+            yield counted()
+            seen.clear()
+    yield counted()
 
 
 def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -146,7 +159,7 @@ def encode(
     texts = docs.select(F.col(text).alias("text"))
     words = staged(
         segment_words(
-            texts.mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+            texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
             vocabulary,
         ),
         "piece-words",
@@ -158,18 +171,18 @@ def encode(
     def rare_words(text: str | None) -> list[str]:
         return sorted(set(split_words(text)).difference(known))
 
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                found = [rare_words(text) for text in part["text"]]
-                yield pd.DataFrame(
-                    {
-                        "hash": np.repeat(part["hash"].to_numpy(), [len(f) for f in found]),
-                        "place": [n for f in found for n in range(len(f))],
-                        "word": [w for f in found for w in f],
-                    }
-                ).astype({"hash": "int64", "place": "int32", "word": str})
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            found = [rare_words(text.as_py()) for text in portion.column("text")]
+            rows = np.repeat(np.arange(len(found)), [len(words) for words in found])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    portion.column("hash").take(pa.array(rows)),
+                    pa.array([place for words in found for place in range(len(words))], pa.int32()),
+                    pa.array([word for words in found for word in words], pa.string()),
+                ],
+                ["hash", "place", "word"],
+            )
 
     @F.arrow_udf("array<int>")
     def look_up(texts: pa.Array, extras: pa.Array) -> pa.Array:
@@ -190,7 +203,7 @@ def encode(
     # Partitioned by word, repeated rows are dropped and words looked up without a further shuffle.
     extras = (
         docs.select(mark.alias("hash"), F.col(text).alias("text"))
-        .mapInPandas(rare, "hash long, place int, word string")
+        .mapInArrow(rare, "hash long, place int, word string")
         .repartition("word")
         .distinct()
         .join(words.select("word", "ids"), "word")
