@@ -51,6 +51,7 @@ def test_only_texts_in_a_learned_language_stay(spark, source):
     found = {r.text: r.f for r in rows.select("text", language.language_of(rows.text, model).alias("f")).collect()}
     assert [found[text].lang for text in (foreign[0], foreign[1], foreign[4])] == ["und"] * 3
     assert [s.lang for s in found[foreign[4]].spans][-1] == "und"
+    assert all(found[text].nearest in model.languages and found[text].share == 0 for text in (foreign[0], foreign[1], foreign[4]))
 
 
 def test_rare_languages_are_learned_from_a_bounded_sample(spark):

@@ -20,6 +20,12 @@ CASES = [
     ('<article class="post-12 category-social"><p>a</p><div class="social">s</div></article>', "a"),
     ('<div class="content right-sidebar">b<article><p>a</p></article></div><div class="sidebar">s</div>', "a"),
     ('<div id="banner-page"><div class="no-share related"><main>m</main></div></div>', "m"),
+    ("<form><nav>n</nav><article><p>a</p><form>mail</form></article></form>", "a"),
+    ("<form id=all><header>h</header><div><p>a</p></div><footer>f</footer></form>", "a"),
+    ('<div class="post-12 category-social"><p>a</p></div><div class="social">s</div>', "a"),
+    ('<div class="content right-sidebar"><p>a</p></div><div class="right-sidebar">s</div>', "a"),
+    ('<article><p>a</p></article><div id="comments"><article class="comment"><p>c</p></article></div>', "a"),
+    ('<main><p>a</p><ol class="comment-list comments"><li><article>c</article></ol></main>', "a"),
 ]
 
 
@@ -29,7 +35,7 @@ def test_markup(page, text):
 
 
 def test_malformed_markup_takes_linear_time():
-    for part in ('<p a="', "<div>", "<!", "<a ", "</p>", "<li><p>"):
+    for part in ('<p a="', "<div>", "<!", "<a ", "<nav>", "<form>", "</p>", "<li><p>"):
         html_text.main_text(part * 50_000, frozenset())
 
 

@@ -15,6 +15,7 @@ from tidemark.llm import packing, pieces
 TEXTS = [
     None, "", " ", "one", "one", "Ünïcode ▁ mark ￿", "tabs\t\tand\nlines \r\n", "日本語 text 😀", "<|endoftext|> <0x41> <s>",
     "x" * 500, "many words " * 9_000, "a  b   c ",
+    "a" + " " * 1_000_000 + "\n" * 1_000_000 + "b",
 ]
 
 
@@ -84,3 +85,9 @@ def test_best_path_equals_all_paths(spark):
         total = sum(list(known.values())[i] for i in row.ids)
         assert "".join(list(known)[i] for i in row.ids) == row.word and abs(total - best(row.word)[0]) < 1e-9
     assert len(rows) == len(words)
+
+
+def test_large_ids_survive_next_to_missing_ones(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "a"), (None, "b"), (2**62 + 3, "c")], "doc_id long, text string").coalesce(1)
+    found = packing.unpack_ids(packing.pack_documents(docs)).collect()
+    assert {r.doc_id for r in found} == {2**53 + 1, None, 2**62 + 3}

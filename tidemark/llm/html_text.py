@@ -29,7 +29,7 @@ INLINE = frozenset(
     " s samp small span strike strong sub sup time tt u var wbr td th".split()
 )
 NEVER_TEXT = frozenset(
-    "head script style textarea title iframe noscript template nav header footer aside form button select"
+    "head script style textarea title iframe noscript template nav header footer aside button select"
     " dialog menu object svg canvas audio video map".split()
 )
 MAIN = frozenset(["article", "main"])
@@ -40,6 +40,11 @@ SURROUNDINGS = frozenset(
     " consent contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice"
     " notices popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+# Words of a class or id that name the article's own place.
+CONTENT = frozenset("article body content entry main page post story text".split())
+COMMENTS = frozenset("comment comments disqus replies".split())
+# Parts that a page has but a form to fill in does not: a form with one of them is the page's frame.
+PAGE_PARTS = frozenset("nav header footer article main".split())
 # A start tag of the key ends an open element of the value's tags.
 ENDS = {
     **dict.fromkeys(
@@ -75,20 +80,32 @@ class Element:
     dropped: bool
     main: bool = False  # whether it is an article or lies in one
     surrounds: bool = False  # whether its class, id or role says that it is no part of an article
+    comments: bool = False  # whether it lies among the readers' comments
     around: bool = False  # whether an article lies in it
+    framing: bool = False  # whether a part of the page, such as its menu, lies in it
     parts: list[bytes] = field(default_factory=list)
     mark: int = 0
     has_text: bool = False
 
 
-def _surrounds(attributes: str) -> bool:
-    """Whether a class, id or role says that the element is no part of an article."""
-    for names in _NAMED.findall(attributes):
-        for name in "".join(names).split():
-            words = [w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()) if w]
-            if words and words[0] not in ("has", "with", "no", "without") and not SURROUNDINGS.isdisjoint(words):
-                return True
-    return False
+def _names(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role."""
+    names = " ".join("".join(found) for found in _NAMED.findall(attributes)).split()
+    return [[w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()) if w] for name in names]
+
+
+def _surrounds(names: list[list[str]]) -> bool:
+    """Whether a class, id or role says that the element is no part of an article.
+
+    Beside a name for the article's place, such as "content" or "post-12", names
+    like "right-sidebar" or "category-social" tell of its layout or topic.
+    """
+    whole = any(words and SURROUNDINGS.issuperset(words) for words in names)
+    if not whole and any(words and CONTENT.issuperset(words) for words in names):
+        return False
+    return any(
+        words and words[0] not in ("has", "with", "no", "without") and not SURROUNDINGS.isdisjoint(words) for words in names
+    )
 
 
 def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
@@ -153,13 +170,20 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
             owner = open_[-1]
             continue
         element = Element(tag, open_[-1], elements[open_[-1]].dropped or tag in NEVER_TEXT)
-        if not element.dropped and tag in MAIN:
+        names = _names(attributes) if attributes and tag not in ("html", "body") else []
+        element.comments = elements[element.parent].comments or any(words and COMMENTS.issuperset(words) for words in names)
+        if not element.dropped and tag in MAIN and not element.comments:
             above = element.parent
             while above >= 0 and not elements[above].around:
                 elements[above].around = True
                 above = elements[above].parent
-        elif not element.dropped and tag not in ("html", "body") and attributes:
-            element.surrounds = _surrounds(attributes)
+        elif not element.dropped:
+            element.surrounds = tag == "form" or element.comments or _surrounds(names)
+        if tag in PAGE_PARTS and not element.comments:
+            above = element.parent
+            while above >= 0 and not elements[above].framing:
+                elements[above].framing = True
+                above = elements[above].parent
         elements.append(element)
         if tag in RAW:
             end = _RAW_END[tag].search(page, at)
@@ -175,7 +199,8 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[str, int]]]:
     close(0)
     for element in elements[1:]:
         above = elements[element.parent]
-        element.dropped |= above.dropped or element.surrounds and not element.around
+        frame = element.around or element.tag == "form" and element.framing
+        element.dropped |= above.dropped or element.surrounds and not frame
         element.main = not element.dropped and (above.main or element.tag in MAIN)
     return elements, blocks
 

@@ -155,18 +155,19 @@ def language_of(text: Column, model: LanguageModel, penalty: float = 20.0) -> Co
     ``lang`` covers the most letters of the text (the first by name on a tie).
     Letters of a script that no language is written in are ``und``. If they are
     the most, or the text is null or has no letters, so is ``lang``, with share
-    0. ``fit`` is the mean log-probability of the other letters' trigrams in
+    0. ``nearest`` is then the learned language that covers most of the other
+    letters, if the text has letters at all. ``fit`` is the mean log-probability of the other letters' trigrams in
     their language, above 0 if they are likelier there than letters at random.
     """
     names = [*model.languages, UNDETERMINED]
 
-    @F.pandas_udf("lang string, share double, fit double, spans array<struct<first:int,last:int,lang:string>>")
+    @F.pandas_udf("lang string, nearest string, share double, fit double, spans array<struct<first:int,last:int,lang:string>>")
     def label(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
             first, end, path, fit = label_words(value, model, penalty)
             if not len(path):
-                rows.append((UNDETERMINED, 0.0, 0.0, []))
+                rows.append((UNDETERMINED, UNDETERMINED, 0.0, 0.0, []))
                 continue
             size = np.bincount(path, weights=end - first, minlength=len(names))
             cuts = np.flatnonzero(np.diff(path)) + 1
@@ -176,8 +177,8 @@ def language_of(text: Column, model: LanguageModel, penalty: float = 20.0) -> Co
             ]
             main = int(np.argmax(size))
             share = float(size[main] / size.sum()) if main < len(model.languages) else 0.0
-            rows.append((names[main], share, fit, spans))
-        return pd.DataFrame(rows, columns=["lang", "share", "fit", "spans"])
+            rows.append((names[main], names[int(np.argmax(size[:-1]))], share, fit, spans))
+        return pd.DataFrame(rows, columns=["lang", "nearest", "share", "fit", "spans"])
 
     return label(text)
 

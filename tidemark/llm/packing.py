@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,10 @@ SPLIT_PATTERN = (
 )
 
 
+# Longer runs of white space exceed what the splitting pattern may look back over.
+_LONG_GAP = re.compile(r"\s{50000}")
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
@@ -36,6 +41,14 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def _token_ids(encode: Callable[[str], list[int]], text: str) -> list[int]:
+    """Ids of ``text``, which is cut inside very long runs of white space."""
+    if not _LONG_GAP.search(text):
+        return encode(text)
+    cuts = [0, *[gap.end() for gap in _LONG_GAP.finditer(text)], len(text)]
+    return [token for start, end in zip(cuts, cuts[1:]) for token in encode(text[start:end])]
+
+
 class _Rooms:
     """Rows by their remaining room, with a segment tree to find the tightest fit."""
 
@@ -136,8 +149,8 @@ def pack_documents(
             for doc, value in zip(batch["id"], batch["text"]):
                 if not value:
                     continue
-                ids = np.array([*encode(value), end_id], kind)
-                doc = None if pd.isna(doc) else int(doc)
+                ids = np.array([*_token_ids(encode, value), end_id], kind)
+                doc = None if doc is None else int(doc)
                 pool += [(doc, at, ids[at : at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= pool_tokens:
@@ -146,7 +159,8 @@ def pack_documents(
         if pool:
             yield _pack(pool, length, end_id, kind)
 
-    return docs.selectExpr(f"cast(`{key}` as long) as id", f"`{text}` as text").mapInPandas(pack, PACKED)
+    # Ids travel as text: next to a null, pandas would turn them into doubles.
+    return docs.selectExpr(f"cast(cast(`{key}` as long) as string) as id", f"`{text}` as text").mapInPandas(pack, PACKED)
 
 
 def unpack_ids(packed: DataFrame) -> DataFrame:
@@ -157,7 +171,9 @@ def unpack_ids(packed: DataFrame) -> DataFrame:
             rows = []
             for ids, ends, docs, offsets in zip(batch["ids"], batch["segment_ends"], batch["doc_ids"], batch["offsets"]):
                 parts = np.split(np.frombuffer(ids, np.uint16).astype(np.int32), ends)[:-1]
-                rows += [(None if pd.isna(d) else int(d), int(at), part) for d, at, part in zip(docs, offsets, parts)]
-            yield pd.DataFrame(rows, columns=["doc_id", "offset", "ids"]).astype({"doc_id": "Int64"})
+                rows += [(None if d is None else int(d), int(at), part) for d, at, part in zip(docs, offsets, parts)]
+            found = pd.DataFrame(rows, columns=["doc_id", "offset", "ids"], dtype=object)
+            yield found.astype({"doc_id": "Int64", "offset": int})
 
+    packed = packed.withColumn("doc_ids", packed["doc_ids"].cast("array<string>"))
     return packed.mapInPandas(segments, "doc_id long, offset int, ids array<int>")

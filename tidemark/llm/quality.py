@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import hashed_sample, staged
+from tidemark.llm.training import fit_weights
 
 # Lower and upper bound (exclusive, inclusive) of each statistic that a rule looks at.
 Rule = tuple[tuple[str, float, float], ...]
@@ -126,9 +127,7 @@ def fit_quality(
         sample.select("label", array_to_vector(F.array(*[rule_holds(r) for r in rules])).alias("features")),
         "quality-rules",
     )
-    fitted = LogisticRegression(
-        elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=200
-    ).fit(held)
+    fitted = fit_weights(LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False), held)
     weights = fitted.coefficients.toArray().tolist()
     return QualityModel([(r, w) for r, w in zip(rules, weights) if w], float(fitted.intercept))
 

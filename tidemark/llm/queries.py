@@ -63,7 +63,10 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Language of every document, learned from the two thirds that are not held out."""
+    """Language of every document, learned from the two thirds that are not held out.
+
+    A text in none of these languages gets the nearest one with score 0.
+    """
     docs = read_text_table(spark, source_dir, "documents")
     held_out = fold("doc_id", 3) == 1
     model = language.fit_languages(docs.where(~held_out))
@@ -71,7 +74,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id",
         "held_out",
-        F.col("found.lang").alias("lang_pred"),
+        F.col("found.nearest").alias("lang_pred"),
         F.col("found.share").alias("score"),
         F.col("found.spans").alias("spans"),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import grams
 from tidemark.llm.staging import hashed_sample, staged
+from tidemark.llm.training import fit_weights
 
 BITS = 20
 SIZES = (4, 5, 6)
@@ -129,7 +130,7 @@ def fit_toxicity(
         sample.select(F.col("label").cast("double").alias("label"), scaled("text").alias("features")),
         "toxicity-features",
     )
-    fitted = LogisticRegression(regParam=1e-3, standardization=False, maxIter=200).fit(rows)
+    fitted = fit_weights(LogisticRegression(regParam=1e-3, standardization=False), rows)
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratio, float(fitted.intercept))
 
 
