@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import rows_of
 from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators import clean, summaries
-from tidemark.plans import incremental, storage, warehouse
+from tidemark.plans import incremental, storage, views, warehouse
 from tidemark.sources import read_behavior_log, read_log_lines
 from tidemark.schemas import FACT_COLUMNS
 
@@ -157,3 +158,25 @@ def test_reused_file_name_with_new_lines_is_merged(spark, data_dir, scratch):
         delivery = incremental.load_delivery(lines)
         assert incremental.merge_delivery(spark, delivery, CFG, f"{scratch}/fact", incremental.delivery_id(lines))
     assert incremental.read_fact(spark, f"{scratch}/fact").where("user_id = 999999").count() == 2
+
+
+def test_views_follow_a_refresh_in_every_session(spark, data_dir, scratch):
+    database = "views_under_test"
+    log = read_behavior_log(spark, f"{data_dir}/odd/behavior_log.parquet")
+    reader = spark.newSession()
+    for share in (log.where("user_id % 2 = 0"), log):
+        fact = spark.read.parquet(warehouse.write_fact(share, CFG, scratch))
+        paths = warehouse.refresh_summaries(spark, fact, scratch, database)
+        if share is not log:
+            views.publish_session_views(spark, CFG, database=database)
+            views.publish_views(spark, CFG, database)
+        reports = warehouse.report_plans({n: spark.read.parquet(p) for n, p in paths.items()}, CFG)
+        for name, report in reports.items():
+            assert spark.table(name).columns == report.columns
+            assert rows_of(spark.table(name)) == rows_of(report), name
+            shown = rows_of(reader.table(f"{database}.{name}"))
+            if name in ("ads_conversion_funnel", "ads_user_rfm_model", "ads_user_source"):
+                shown, report = ([r[1:] for r in rows] for rows in (shown, rows_of(report)))
+                assert sorted(shown, key=str) == sorted(report, key=str), name
+            else:
+                assert shown == rows_of(report), name

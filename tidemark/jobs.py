@@ -29,7 +29,7 @@ from tidemark.operators import (
     traffic,
     users,
 )
-from tidemark.plans import incremental, storage, warehouse
+from tidemark.plans import incremental, storage, views, warehouse
 from tidemark.schemas import FACT_COLUMNS
 from tidemark.streaming import reminders, sales
 from tidemark.streaming.feed import FeedIngest
@@ -203,6 +203,24 @@ def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.view_columns(spark)
 
 
+def bi_views_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the reports as lasting views with display labels; return what another session reads from three of them."""
+    root = storage.new_run_folder(spark, "labelled_views")
+    fact = spark.read.parquet(warehouse.write_fact(raw_log(spark, source_dir), CFG, root))
+    warehouse.refresh_summaries(spark, fact, root, views.DATABASE)
+    views.publish_views(spark, CFG)
+    reader = spark.newSession()
+    parts = [
+        f"SELECT '{name}' AS view_name, `{label}` AS label, `{total}` AS total FROM {views.DATABASE}.{name}"
+        for name, label, total in (
+            ("ads_conversion_funnel", "stage", "value"),
+            ("ads_user_rfm_model", "用户分类标签", "用户数"),
+            ("ads_user_source", "用户群体", "总人数"),
+        )
+    ]
+    return reader.sql(" UNION ALL ".join(parts))
+
+
 # Dashboard analyses ---------------------------------------------------------
 
 

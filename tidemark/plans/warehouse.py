@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import WarehouseConfig
 from tidemark.operators import clean, reports, summaries
-from tidemark.plans import storage
+from tidemark.plans import storage, views
 
 log = logging.getLogger(__name__)
 
@@ -82,9 +82,13 @@ def write_fact(raw: DataFrame, cfg: WarehouseConfig, root: str) -> str:
     )
 
 
-def refresh_summaries(spark: SparkSession, fact: DataFrame, root: str) -> dict[str, str]:
+def refresh_summaries(
+    spark: SparkSession, fact: DataFrame, root: str, database: str | None = None
+) -> dict[str, str]:
     """Replace the seven summaries from ``fact``; returns table -> committed folder.
 
+    With ``database``, the views published there show the new summaries from now on.
+
     The user-day table is stored first, and the three tables derived from it
     read it back, so the fact table is scanned by four aggregates only.
     """
@@ -99,6 +103,8 @@ def refresh_summaries(spark: SparkSession, fact: DataFrame, root: str) -> dict[s
     for name in SUMMARY_TABLES[1:]:
         plan = derived.get(name, plans[name])
         paths[name] = storage.replace_table(plan, f"{root}/{name}")
+    if database is not None:
+        views.point_tables(spark, paths, database)
     return paths
 
 
@@ -107,20 +113,17 @@ def publish_reports(
     summary_paths: dict[str, str],
     cfg: WarehouseConfig,
     labels: Mapping[str, Mapping[str, str]] | None = None,
-) -> dict[str, DataFrame]:
+    database: str = views.DATABASE,
+) -> None:
     """Register the eight reports as views over the stored summaries.
 
     ``labels`` optionally maps a view name to display names for its columns
     (for a BI tool); by default the views keep the plain column names.
-    Republishing replaces the views.
+    Republishing replaces the views. They read the summary tables of
+    ``database``, so they follow each refresh that names it.
     """
-    stored = {name: spark.read.parquet(path) for name, path in summary_paths.items()}
-    views = report_plans(stored, cfg)
-    for name, df in views.items():
-        if labels and name in labels:
-            df = df.withColumnsRenamed(dict(labels[name]))
-        df.createOrReplaceTempView(name)
-    return views
+    views.point_tables(spark, summary_paths, database)
+    views.publish_session_views(spark, cfg, labels, database)
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -146,10 +149,10 @@ def warehouse_build(
     fact_path = write_fact(raw, cfg, root)
     fact = spark.read.parquet(fact_path)
     summary_paths = refresh_summaries(spark, fact, root)
-    views = publish_reports(spark, summary_paths, cfg)
+    publish_reports(spark, summary_paths, cfg)
     tables = {FACT_TABLE: fact}
     tables.update({n: spark.read.parquet(p) for n, p in summary_paths.items()})
-    tables.update({n: spark.table(n) for n in views})
+    tables.update({n: spark.table(n) for n in REPORT_VIEWS})
     return row_counts(spark, tables)
 
 
