@@ -180,3 +180,44 @@ def test_views_follow_a_refresh_in_every_session(spark, data_dir, scratch):
                 assert sorted(shown, key=str) == sorted(report, key=str), name
             else:
                 assert shown == rows_of(report), name
+
+
+def test_refreshed_warehouse_equals_a_rebuilt_one(spark, data_dir, scratch):
+    src = f"{data_dir}/odd"
+    log = read_behavior_log(spark, f"{src}/behavior_log.parquet")
+    # The delivery holds events of three days only.
+    rows = log.where("time_stamp between 1511539200 and 1511539200 + 3 * 86400 - 1")
+    start = log.exceptAll(rows.where("user_id % 3 = 0"))
+    fact_table = f"{scratch}/fact"
+    incremental.create_fact(start, CFG, fact_table)
+    incremental.refresh_days(spark, fact_table, scratch)
+    untouched = f"{scratch}/by_day/dws_item_day/event_date=2017-11-30"
+    before = spark.read.parquet(untouched).inputFiles()
+    days = incremental.delivered_days(rows, CFG)
+    assert len(days) == 3
+    for _ in range(2):
+        incremental.merge_delivery(spark, rows, CFG, fact_table, "d1")
+        paths = incremental.refresh_days(spark, fact_table, scratch, days)
+    assert spark.read.parquet(untouched).inputFiles() == before
+    for name, plan in warehouse.summary_plans(clean.events(log, CFG)).items():
+        assert rows_of(spark.read.parquet(paths[name]).select(*plan.columns)) == rows_of(plan), name
+
+
+def test_delivery_merged_during_an_upsert_is_counted(spark, scratch, monkeypatch):
+    raw = lambda *users: spark.createDataFrame([(u, 1, 1, "pv", CFG.epoch_lo) for u in users], "user_id long, item_id long, category_id long, behavior_type string, time_stamp long")
+    fact_table, table = f"{scratch}/fact", f"{scratch}/user_day"
+    incremental.create_fact(raw(1), CFG, fact_table)
+    incremental.create_user_day(clean.events(raw(1), CFG), table)
+    incremental.merge_delivery(spark, raw(2), CFG, fact_table, "d2")
+    write = incremental.overwrite_days
+    other = iter([raw(3)])
+
+    def interrupted(rows, *args):
+        """Another writer merges and stores its delivery while this one computes."""
+        for delivery in other:
+            incremental.merge_delivery(spark, delivery, CFG, fact_table, "d3")
+        write(rows, *args)
+
+    monkeypatch.setattr(incremental, "overwrite_days", interrupted)
+    incremental.upsert_user_day(spark, raw(2), CFG, fact_table, table)
+    assert {r.user_id for r in incremental.read_user_day(spark, table).collect()} == {1, 2, 3}

@@ -440,6 +440,22 @@ def user_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the CSV delivery into a built warehouse, refresh only what it changes, and return the changed figures."""
+    root = storage.new_run_folder(spark, "incremental_refresh")
+    fact_table = f"{root}/{warehouse.FACT_TABLE}"
+    incremental.create_fact(raw_log(spark, source_dir), CFG, fact_table)
+    paths = incremental.refresh_days(spark, fact_table, root)
+    warehouse.publish_reports(spark, paths, CFG)
+    lines = _lines(spark, source_dir)
+    delivery = incremental.load_delivery(lines, f"{root}/csv_rejected", f"{root}/csv_loaded")
+    batch_id = incremental.delivery_id(lines)
+    incremental.merge_delivery(spark, delivery, CFG, fact_table, batch_id)
+    paths = incremental.refresh_days(spark, fact_table, root, incremental.delivered_days(delivery, CFG))
+    views.point_tables(spark, paths)
+    return incremental.changed_figures(spark, fact_table, paths["dws_user_day"], batch_id)
+
+
 # Sketches -------------------------------------------------------------------
 
 

@@ -10,14 +10,16 @@ table stays one row per distinct clean event. Reruns and restarts are safe:
 * the anti-join against stored events drops anything already merged, even
   under another batch id.
 
-Summary upserts recompute only the keys the delivery touches, from the
-merged fact table, so rerunning them gives the same table.
+Summaries stored by day recompute the days the delivery touches, whole and from
+the merged fact table, so rerunning them gives the same table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.config import WarehouseConfig
 from tidemark.operators import clean, summaries
 from tidemark.plans import storage
+from tidemark.plans.warehouse import SUMMARY_TABLES
 from tidemark.schemas import (
     EVENT_KEY,
     FACT,
@@ -123,17 +126,31 @@ def merge_delivery(
     return storage.append_batch(rows, fact_table, batch_id, partition_by=("event_date",))
 
 
+def overwrite_days(rows: DataFrame, table: str, day: str = "event_date") -> None:
+    """Replace the days that ``rows`` hold in a table partitioned by ``day``; other days are not touched."""
+    (
+        rows.hint("rebalance", day)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day)
+        .parquet(table)
+    )
+
+
 def create_user_day(events: DataFrame, user_day_table: str) -> None:
-    """Store the user-day summary partitioned by day, each day versioned."""
-    rows = summaries.dws_user_day(events).select(*USER_DAY.fieldNames())
-    storage.commit_partitions(rows, user_day_table, "event_date", 1)
+    """Store the user-day summary partitioned by day."""
+    overwrite_days(summaries.dws_user_day(events), user_day_table)
 
 
 def read_user_day(spark: SparkSession, user_day_table: str) -> DataFrame:
     """The current user-day summary."""
-    return storage.read_partitioned(spark, user_day_table, "event_date", USER_DAY).select(
-        *USER_DAY_COLUMNS
-    )
+    return spark.read.schema(USER_DAY).parquet(user_day_table).select(*USER_DAY_COLUMNS)
+
+
+def delivered_days(delivery_raw: DataFrame, cfg: WarehouseConfig) -> list[dt.date]:
+    """Days with a clean event in a delivery: at most the days of the window."""
+    days = clean.valid_events(delivery_raw.select(*RAW_COLUMNS), cfg).select("event_date").distinct()
+    return sorted(r["event_date"] for r in days.collect())
 
 
 def upsert_user_day(
@@ -142,28 +159,87 @@ def upsert_user_day(
     cfg: WarehouseConfig,
     fact_table: str,
     user_day_table: str,
-) -> int:
-    """Recompute the user-days a delivery touches from the merged fact table.
+) -> None:
+    """Recompute the days a delivery touches from the merged fact table, reading only these days."""
+    days = delivered_days(delivery_raw, cfg)
+    _while_merging(
+        spark,
+        fact_table,
+        lambda fact: overwrite_days(summaries.dws_user_day(fact.where(F.col("event_date").isin(days))), user_day_table),
+    )
 
-    Only the days the delivery touches are rewritten, each as a new version
-    of its partition; rows of untouched users on those days are carried over.
-    Returns the committed version.
+
+def _while_merging(spark: SparkSession, fact_table: str, recompute: Callable[[DataFrame], None]) -> None:
+    """``recompute`` from the fact table, again if another delivery was merged meanwhile.
+
+    So of two writers, the one that ends last has seen both deliveries.
+    """
+    done = None
+    while done != (merged := storage.batches(spark, fact_table)):
+        recompute(read_fact(spark, fact_table))
+        done = merged
+
+
+def refresh_days(
+    spark: SparkSession, fact_table: str, root: str, days: list[dt.date] | None = None
+) -> dict[str, str]:
+    """Bring the seven summaries under ``root`` up to date with the fact table; returns their folders.
+
+    ``days`` are those that changed (all if None). Six summaries are stored by
+    day: only changed days are read from the fact table and replaced. The
+    per-user lifecycle follows from the user-day summary. Everything is
+    recomputed from what is merged, so a rerun or a restart gives the same tables.
+    """
+    paths = {name: f"{root}/by_day/{name}" for name in SUMMARY_TABLES}
+
+    def recompute(fact: DataFrame) -> None:
+        def changed(rows: DataFrame) -> DataFrame:
+            return rows if days is None else rows.where(F.col("event_date").isin(days))
+
+        fact = changed(fact)
+        create_user_day(fact, paths["dws_user_day"])
+        user_day = read_user_day(spark, paths["dws_user_day"])
+        overwrite_days(summaries.dws_global_day(changed(user_day)), paths["dws_global_day"])
+        overwrite_days(summaries.dws_item_day(fact), paths["dws_item_day"])
+        overwrite_days(summaries.dws_category_day(fact), paths["dws_category_day"])
+        overwrite_days(summaries.dws_hour_day(fact), paths["dws_hour_day"])
+        overwrite_days(
+            summaries.dws_user_retention_base(changed(user_day)), paths["dws_user_retention_base"], "login_date"
+        )
+        paths["dws_user_lifecycle"] = storage.replace_table(
+            summaries.dws_user_lifecycle(user_day), f"{root}/by_day/dws_user_lifecycle"
+        )
+
+    _while_merging(spark, fact_table, recompute)
+    return paths
+
+
+def changed_figures(spark: SparkSession, fact_table: str, user_day_table: str, batch_id: str) -> DataFrame:
+    """Per day, clean events, active users and purchases before and after the delivery ``batch_id``.
+
+    Days without new events are the same before and after, and come from the
+    user-day summary; the fact table is read for the others only.
     """
-    touched = (
-        clean.events(delivery_raw.select(*RAW_COLUMNS), cfg)
-        .select("user_id", "event_date")
-        .distinct()
+    fact = storage.read_batches(spark, fact_table, FACT_BATCHES)
+    new = fact.where(F.col("batch") == batch_id).select("event_date").distinct()
+    days = [r["event_date"] for r in new.collect()]
+
+    def figures(user_day: DataFrame, when: str) -> DataFrame:
+        return user_day.groupBy("event_date").agg(
+            F.sum("behavior_cnt").alias(f"events_{when}"),
+            F.count("*").alias(f"dau_{when}"),
+            F.sum("buy_cnt").alias(f"buys_{when}"),
+        )
+
+    after = read_user_day(spark, user_day_table)
+    touched = fact.where(F.col("event_date").isin(days) & (F.col("batch") != batch_id))
+    before = after.where(~F.col("event_date").isin(days)).unionByName(summaries.dws_user_day(touched))
+    both = figures(after, "after").join(figures(before, "before"), "event_date", "left")
+    kinds = ("events", "dau", "buys")
+    return both.select(
+        "event_date",
+        *[c for kind in kinds for c in (F.coalesce(f"{kind}_before", F.lit(0)).alias(f"{kind}_before"), f"{kind}_after")],
     )
-    # One row per day of the window: the list of days to rewrite.
-    days = [r["event_date"] for r in touched.select("event_date").distinct().collect()]
-    fact = read_fact(spark, fact_table)
-    recomputed = summaries.dws_user_day(fact.join(touched, ["user_id", "event_date"], "left_semi"))
-    old = read_user_day(spark, user_day_table).where(F.col("event_date").isin(days))
-    kept = old.join(touched, ["user_id", "event_date"], "left_anti")
-    version = storage.committed_version(spark, user_day_table) + 1
-    rows = kept.unionByName(recomputed).select(*USER_DAY.fieldNames())
-    storage.commit_partitions(rows, user_day_table, "event_date", version)
-    return version
 
 
 def upsert_lifecycle(
