@@ -179,6 +179,23 @@ def test_csv_files_read_like_delivered_lines(spark, scratch):
     assert [r.line for r in rejected.collect()] == ["4,5,6,buy"]
 
 
+def test_lines_of_split_files_are_numbered(spark, scratch):
+    from tidemark.sources import read_text_lines
+
+    for name, count in (("a", 5000), ("b", 3)):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.writelines(f"{name}{n}\n" for n in range(1, count + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_text_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 1
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 5003 and all(int(r.line[1:]) == r.line_no and r.file_name.endswith(f"{r.line[0]}.csv") for r in rows)
+
+
 def test_surplus_copies_span_chunks_and_case_variants(spark):
     from collections import Counter
 

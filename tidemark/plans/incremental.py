@@ -20,6 +20,7 @@ import datetime as dt
 import hashlib
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.config import WarehouseConfig
 from tidemark.operators import clean, summaries
 from tidemark.plans import storage
-from tidemark.plans.warehouse import SUMMARY_TABLES
+from tidemark.plans.warehouse import FACT_TABLE, SUMMARY_TABLES, publish_reports
 from tidemark.schemas import (
     EVENT_KEY,
     FACT,
@@ -37,7 +38,7 @@ from tidemark.schemas import (
     USER_DAY,
     USER_DAY_COLUMNS,
 )
-from tidemark.sources.csv_text import delivery_counts, parse_log_lines, rejected_log_lines
+from tidemark.sources.csv_text import delivery_counts, parse_log_lines, read_text_lines, rejected_log_lines
 
 log = logging.getLogger(__name__)
 
@@ -256,3 +257,49 @@ def upsert_lifecycle(
     old = storage.read_table(spark, lifecycle_table)
     kept = old.join(touched, "user_id", "left_anti")
     return storage.replace_table(kept.unionByName(recomputed), lifecycle_table)
+
+
+def file_ledger(lines: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Per delivered file, what became of its lines; the last four counts add up to ``line_cnt``.
+
+    ``invalid_cnt`` are loaded rows that cleaning rejects. An event counts as new
+    in the first file, by name, that holds it, and as a repeat everywhere else.
+    """
+    loaded = parse_log_lines(lines)
+    valid = clean.complete() & clean.in_window(cfg)
+    event = [c for c in RAW_COLUMNS if c != "behavior_type"]
+    first = (
+        loaded.where(valid)
+        .groupBy(*event, clean.normalized_behavior().alias("behavior_type"))
+        .agg(F.min("file_name").alias("file_name"))
+    )
+    parts = [
+        lines.groupBy("file_name").agg(F.count("*").alias("line_cnt")),
+        rejected_log_lines(lines).groupBy("file_name").agg(F.count("*").alias("rejected_cnt")),
+        loaded.where(~valid).groupBy("file_name").agg(F.count("*").alias("invalid_cnt")),
+        first.groupBy("file_name").agg(F.count("*").alias("new_event_cnt")),
+    ]
+    counts = reduce(lambda one, other: one.join(other, "file_name", "left"), parts).fillna(0)
+    repeats = F.col("line_cnt") - F.col("rejected_cnt") - F.col("invalid_cnt") - F.col("new_event_cnt")
+    return counts.withColumn("repeat_cnt", repeats)
+
+
+def load_files(spark: SparkSession, path: str, cfg: WarehouseConfig, root: str) -> DataFrame:
+    """Bring the warehouse under ``root`` up to date with the CSV files under ``path``; returns their ledger.
+
+    The first call builds it. Files loaded before add nothing; files with new
+    content add their new events, whatever their name. Rejected lines are stored
+    with file and line number, and the eight reports show the new state.
+    """
+    lines = read_text_lines(spark, path)
+    lines = spark.read.schema(lines.schema).parquet(storage.replace_table(lines, f"{root}/lines"))
+    fact_table = f"{root}/{FACT_TABLE}"
+    delivery = load_delivery(lines, f"{root}/csv_rejected", f"{root}/csv_loaded")
+    if not storage.batches(spark, fact_table):
+        create_fact(delivery.select(*RAW_COLUMNS), cfg, fact_table, delivery_id(lines))
+        paths = refresh_days(spark, fact_table, root)
+    else:
+        merge_delivery(spark, delivery, cfg, fact_table, delivery_id(lines))
+        paths = refresh_days(spark, fact_table, root, delivered_days(delivery, cfg))
+    publish_reports(spark, paths, cfg)
+    return file_ledger(lines, cfg)

@@ -4,6 +4,7 @@ from tidemark.sources.csv_text import (
     parse_log_lines,
     raw_rows,
     read_csv_deliveries,
+    read_text_lines,
     rejected_log_lines,
 )
 from tidemark.sources.tables import (
@@ -23,6 +24,7 @@ __all__ = [
     "read_item_prices",
     "read_log_lines",
     "read_promo_days",
+    "read_text_lines",
     "raw_rows",
     "rejected_log_lines",
     "with_file_order",

@@ -7,7 +7,7 @@ straight from storage as text lines and applies the same rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -90,22 +90,36 @@ def raw_rows(loaded: DataFrame) -> DataFrame:
     return loaded.select(*schemas.RAW_COLUMNS)
 
 
-def read_csv_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read delivered CSV files; return (loaded rows, rejected lines).
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) of delivered text files.
 
-    Files are read as text split on ``\n`` only, so a trailing carriage
-    return stays on its line and is dropped by the same rules that
-    ``parse_log_lines`` applies. Line numbers are not known to a
-    distributed text scan, so ``line_no`` is NULL; ``file_name`` traces each
-    row to its file.
+    Files are split on ``\n`` only, so a trailing carriage return stays on its
+    line. Large files are read in blocks by several tasks: lines are numbered
+    within their block, and each block starts after the lines of those before
+    it. ``file_name`` is the file's path, or its folder's value where the files
+    lie in folders named ``file_name=...``.
     """
-    lines = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(None).cast("long").alias("line_no"),
-            F.col("value").alias("line"),
-        )
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name").cast("string") if "file_name" in text.columns else F.col("_metadata.file_path")
+    text = text.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = text.groupBy("file", "block").agg(F.count("*").alias("n"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("at"))
+    return (
+        text.withColumn("nth", in_block)
+        .join(blocks, ["file", "block"])
+        .select("file_name", (F.col("before") + F.col("nth")).alias("line_no"), "line")
     )
+
+
+def read_csv_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read delivered CSV files; return (loaded rows, rejected lines), each with its file and line number."""
+    lines = read_text_lines(spark, path)
     return parse_log_lines(lines), rejected_log_lines(lines)
