@@ -189,7 +189,7 @@ def test_lines_of_split_files_are_numbered(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         lines = read_text_lines(spark, scratch)
-        assert lines.rdd.getNumPartitions() > 1
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 2
         rows = lines.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
