@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import batches_of, staged
 
 MARK = "▁"
 LONGEST_WORD = 64
@@ -157,13 +157,10 @@ def encode(
     text over the tasks; nulls and repeated keys are allowed.
     """
     texts = docs.select(F.col(text).alias("text"))
-    words = staged(
-        segment_words(
-            texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
-            vocabulary,
-        ),
-        "piece-words",
-    )
+    counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Counting fills the executors' memory with words, so texts reach Python in small batches meanwhile.
+    with batches_of(docs.sparkSession, 500):
+        words = staged(segment_words(counts, vocabulary), "piece-words")
     top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
     known = {w: np.asarray(ids, np.int32).tobytes() for w, ids in zip(top["word"], top["ids"])}
     del top
