@@ -16,7 +16,7 @@ from tidemark.llm import sequences
 TEXTS = [
     None, "", "  \n", "one", "one", "Don't. It's O'Neil's rock'n'roll", "Straße ÀÉ É́ é ×÷ ªº", "a,b;c... #tag 12,5 3rd",
     "日本語 text 😀!", "<|endoftext|> <b>x</b> <|ENDOFTEXT|>", "x y\x1cz\x85q", "x" * 5_000, " " * 1_000_000, "many words " * 3_000,
-]
+]
 
 
 def fewest(sizes: tuple[int, ...], capacity: int) -> int:

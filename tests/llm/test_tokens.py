@@ -16,7 +16,7 @@ TEXTS = [
     None, "", " ", "one", "one", "Ünïcode ▁ mark ￿", "tabs\t\tand\nlines \r\n", "日本語 text 😀", "<|endoftext|> <0x41> <s>",
     "x" * 500, "many words " * 9_000, "a  b   c ",
     "a" + " " * 1_000_000 + "\n" * 1_000_000 + "b",
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,7 @@ def test_rules_equal_plain_reading(spark):
         None, "", "no scheme", "http://", "HTTP://Www.ORG/a?b#c", "x://ads.org/xyz", "x://ads.org?x/", "x://bads.org/x",
         "https://a.com/de/12", "https://b.a.com/de/2#/de/", "https://a.com/fr/", "x://a.org://b.com/de/", "x://ÄB.com/de/\n1",
         "https://a.com/de/12",
-    ]
+    ]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(given)], "id int, url string, host string")
     none = spark.createDataFrame([], "host string, good int")
     rows = urls.judge_urls(pages, none, RULES).orderBy("page.id").collect()

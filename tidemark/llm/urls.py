@@ -25,7 +25,7 @@ TWO_LABEL_SUFFIXES = (
     "co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz",
     "co.jp", "ne.jp", "co.kr", "com.br", "com.mx", "com.ar", "com.cn", "com.tw",
     "com.hk", "com.sg", "com.tr", "co.in", "co.il", "co.za",
-)
+)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
