@@ -30,7 +30,7 @@ def test_price_edges(spark):
     rows = [(9, 1, t) for t in times] + [(9, 2, LO + 99), (9, 2, LO + 100), (9, 3, HI), (9, 4, LO), (9, 5, LO)]
     assert _purchases(spark, rows, prices) == {(9, 1, t): p for t, p in times.items()} | {
         (9, 2, LO + 99): None, (9, 2, LO + 100): 70, (9, 3, HI): None, (9, 4, LO): None, (9, 5, LO): None,
-    }
+    }
 
 
 def test_prices_equal_a_look_up(spark):

@@ -23,7 +23,7 @@ LOG = [
     (5, 10, 100, "pv", 1511539199), (5, 10, 100, "pv", 1512316800), (None, 10, 100, "pv", 1511539200),
     (5, None, 100, "pv", 1511539200), (5, 10, None, "pv", 1511539200), (5, 10, 100, None, 1511539200),
     (5, 10, 100, "pv", None),
-]
+]
 
 
 def day(text: str) -> dt.date:
