@@ -13,10 +13,12 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ MARK = "▁"
 LONGEST_WORD = 64
 _WORDS = re.compile(rf" ?[^\W\d_]{{1,{LONGEST_WORD}}}| ?(?:[^\w ]|[\d_]){{1,{LONGEST_WORD}}}| ")
 _BYTE_SCORE = -20.0
+# Texts whose words are looked up together.
+_PORTION = 1000
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -141,62 +145,86 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return paths.withColumn("ids", F.when(F.array_min("ids") < 0, F.flatten(spelled_out)).otherwise(F.col("ids")))
 
 
+def _cut(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each text's words start, with the end of the last text's, and the words of all texts."""
+    words = [pa.array(split_words(text.as_py()), pa.string()) for text in texts]
+    starts = np.cumsum([0, *map(len, words)])
+    return starts, pa.concat_arrays([pa.array([], pa.string()), *words]).dictionary_encode()
+
+
+def _frequent_words(words: DataFrame, most: int) -> pa.Table:
+    """(word, ids) of the most common ``words``, ``most`` at most; words of about equal count come or stay together."""
+    size = F.floor(F.log2("n") * 8)
+    sizes = words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    taken = [row["size"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= most]
+    return words.where(size >= min(taken, default=1 << 30)).select("word", "ids").toArrow().combine_chunks()
+
+
 def encode(
     docs: DataFrame,
     vocabulary: DataFrame,
     text: str = "text",
     out: str = "piece_ids",
     key: str = "doc_id",
-    frequent: int = 1 << 16,
+    frequent: int = 1 << 19,
 ) -> DataFrame:
     """Add the array ``out`` of piece ids to ``docs``; a null or empty text has none.
 
-    The ``frequent`` most common words are broadcast to the tasks. Every
-    other word reaches the texts that hold it through joins, so no table that
-    grows with the corpus is held in memory. ``key`` spreads copies of one
-    text over the tasks; nulls and repeated keys are allowed.
+    Up to ``frequent`` of the most common words are broadcast to the tasks.
+    Every other word reaches the texts that hold it through joins, so no table
+    that grows with the corpus is held in memory. ``key`` spreads copies of
+    one text over the tasks; nulls and repeated keys are allowed.
     """
     texts = docs.select(F.col(text).alias("text"))
     counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # Counting fills the executors' memory with words, so texts reach Python in small batches meanwhile.
     with batches_of(docs.sparkSession, 500):
         words = staged(segment_words(counts, vocabulary), "piece-words")
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    known = {w: np.asarray(ids, np.int32).tobytes() for w, ids in zip(top["word"], top["ids"])}
+    top = _frequent_words(words, frequent)
+    known = pa.concat_arrays([pa.array([], pa.string()), *top["word"].chunks])
+    known_ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(c.cast(pa.list_(pa.int32())) for c in top["ids"].chunks)])
     del top
 
-    def rare_words(text: str | None) -> list[str]:
-        return sorted(set(split_words(text)).difference(known))
-
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions(batches):
-            found = [rare_words(text.as_py()) for text in portion.column("text")]
-            rows = np.repeat(np.arange(len(found)), [len(words) for words in found])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    portion.column("hash").take(pa.array(rows)),
-                    pa.array([place for words in found for place in range(len(words))], pa.int32()),
-                    pa.array([word for words in found for word in words], pa.string()),
-                ],
-                ["hash", "place", "word"],
-            )
+        """Each text's rare words, with the place of one occurrence among the text's words."""
+        for batch in batches:
+            for at in range(0, len(batch), _PORTION):
+                portion = batch.slice(at, _PORTION)
+                starts, words = _cut(portion.column("text"))
+                is_rare = pc.is_null(pc.index_in(words.dictionary, value_set=known)).to_numpy(zero_copy_only=False)
+                found = words.indices.to_numpy()
+                places = np.flatnonzero(is_rare[found])
+                rows = np.searchsorted(starts, places, "right") - 1
+                _, once = np.unique(rows * len(is_rare) + found[places], return_index=True)
+                rows, places = rows[once], places[once]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        portion.column("hash").take(pa.array(rows)),
+                        pa.array(places - starts[rows], pa.int32()),
+                        words.dictionary.take(pa.array(found[places])),
+                    ],
+                    ["hash", "place", "word"],
+                )
+
+    def ids_of(texts: pa.Array, extras: pa.Array) -> pa.Array:
+        starts, words = _cut(texts)
+        found = words.indices.to_numpy()
+        source = pc.index_in(words.dictionary, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+        rare = extras.flatten()
+        rows = np.repeat(np.arange(len(texts)), pc.list_value_length(extras).fill_null(0).to_numpy())
+        # A rare word's ids hold for all texts of the portion that have it.
+        source[found[starts[rows] + rare.field("place").to_numpy()]] = len(known) + np.arange(len(rare))
+        spelled = pa.concat_arrays([known_ids, rare.field("ids").cast(known_ids.type)]).take(pa.array(source[found]))
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(spelled).to_numpy())])[starts]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.flatten())
 
     @F.arrow_udf("array<int>")
     def look_up(texts: pa.Array, extras: pa.Array) -> pa.Array:
-        rows, found = extras.offsets.to_pylist(), extras.values
-        places, ids = found.field("place").to_pylist(), found.field("ids")
-        starts, values = ids.offsets.to_pylist(), ids.values.to_numpy()
-        out = []
-        for i, value in enumerate(texts):
-            text = value.as_py()
-            rare = rare_words(text)
-            own = {rare[places[j]]: values[starts[j] : starts[j + 1]].tobytes() for j in range(rows[i], rows[i + 1])}
-            out.append(b"".join([known.get(w) or own[w] for w in split_words(text)]))
-        ends = np.cumsum([0, *map(len, out)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
+        parts = [ids_of(texts[at : at + _PORTION], extras[at : at + _PORTION]) for at in range(0, len(texts), _PORTION)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(part.cast(pa.list_(pa.int32())) for part in parts)])
 
     mark = F.xxhash64(docs[key], docs[text])
-    # A text's rare words are known by their place in its sorted list, so only ids travel back to it.
+    # Rare words are known by their place in the text, so only ids travel back to it.
     # Partitioned by word, repeated rows are dropped and words looked up without a further shuffle.
     extras = (
         docs.select(mark.alias("hash"), F.col(text).alias("text"))
