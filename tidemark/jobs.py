@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators import (
     affinity,
+    assortment,
     clean,
     conversion,
     models,
@@ -612,6 +613,28 @@ def gmv_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Assortment and prices --------------------------------------------------------
+
+
+def item_pool_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "item_pool_review")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(storage.replace_table(df, f"{root}/{name}"))
+
+    item_day = _summary(spark, source_dir, "dws_item_day")
+    return assortment.item_pool_review(item_day, priced_purchases(spark, source_dir), store)
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.price_change_effect(clean_events(spark, source_dir), _prices(spark, source_dir), CFG)
+
+
+def promo_category_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    promo = read_promo_days(spark, f"{source_dir}/promo_days.parquet")
+    return assortment.promo_category_uplift(_summary(spark, source_dir, "dws_category_day"), promo, CFG)
+
+
 # Recommendations --------------------------------------------------------------
 
 
