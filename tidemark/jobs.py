@@ -18,6 +18,7 @@ from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators import (
     affinity,
     assortment,
+    audience,
     clean,
     conversion,
     models,
@@ -635,6 +636,30 @@ def promo_category_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return assortment.promo_category_uplift(_summary(spark, source_dir, "dws_category_day"), promo, CFG)
 
 
+# Campaigns --------------------------------------------------------------------
+
+
+def campaign_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the marketing list by segment, replacing an earlier one whole, and return it as stored.
+
+    Many parts read the clean events, so these are stored first.
+    """
+    root = storage.new_run_folder(spark, "campaign_audience")
+    events = spark.read.parquet(storage.replace_table(clean_events(spark, source_dir), f"{root}/events"))
+    summaries = warehouse.summary_plans(events)
+    lifecycle = summaries["dws_user_lifecycle"]
+    found = audience.campaign_audience(
+        events,
+        _prices(spark, source_dir),
+        reports.rfm_segments(reports.rfm_scores(lifecycle, CFG.as_of, CFG.recent_days)),
+        reports.user_tenure(lifecycle, CFG.cutoff),
+        users.suspect_crawler_users(summaries["dws_user_day"], 1000),
+        CFG,
+    )
+    stored = storage.replace_table(found, f"{root}/campaign_audience", ("segment",))
+    return spark.read.schema(found.schema).parquet(stored).select(*found.columns)
+
+
 # Recommendations --------------------------------------------------------------
 
 
