@@ -105,7 +105,9 @@ def segment_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known = vocabulary.where("not is_byte").select(F.replace("piece", F.lit(MARK), F.lit(" ")).alias("piece"), "id", "score")
     first, last = F.col("first"), F.col("last")
     edges = (
-        words.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("last"))
+        # Grouping the edges again sorts them by word, which is quick if the words come sorted.
+        words.sortWithinPartitions("word")
+        .select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("last"))
         .select("*", F.explode(F.sequence(F.greatest(F.lit(1), last - longest + 1), last)).alias("first"))
         .select("*", F.substring("word", first, last - first + 1).alias("piece"))
         .join(F.broadcast(known), "piece", "left")
