@@ -59,6 +59,25 @@ def test_reminders_by_hand(spark, scratch):
     assert found == {1: True, 3: False, 4: True, 5: False}
 
 
+def test_reminders_of_many_pairs_share_groups(spark, scratch):
+    start = dt.datetime(2017, 11, 25, 4, tzinfo=dt.timezone.utc)
+    carts = spark.range(3000).select(
+        F.col("id").alias("user_id"),
+        (F.col("id") % 7).alias("item_id"),
+        F.lit(1).cast("long").alias("category_id"),
+        F.lit("cart").alias("behavior_type"),
+        F.lit(int(start.timestamp())).cast("long").alias("time_stamp"),
+        F.lit(start).alias("arrival_ts"),
+    )
+    late = [(1, 1, 1, "buy", int(start.timestamp()), start + dt.timedelta(hours=30))]
+    for rows in (carts, spark.createDataFrame(late, schemas.FEED)):
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        reminders.run_reminders(spark, f"{scratch}/feed", CFG, f"{scratch}/out")
+    found = reminders.read_reminders(spark, CFG, f"{scratch}/out")
+    assert (found.count(), found.where("bought_later").count()) == (3000, 1)
+    assert spark.read.format("statestore").load(f"{scratch}/out/_checkpoint").count() <= 1024
+
+
 def test_no_files_no_rows(spark, scratch):
     spark.createDataFrame([], schemas.FEED).write.parquet(f"{scratch}/feed")
     prices = spark.createDataFrame([], schemas.ITEM_PRICES)
