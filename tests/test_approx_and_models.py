@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from tidemark import jobs
 from tidemark.config import DEFAULT_CONFIG as CFG
-from tidemark.operators import models, sketches
+from tidemark.operators import clean, models, sketches
 
 SRC = "sf0.01"
 
@@ -101,3 +102,23 @@ def test_propensity_and_churn_beat_chance(spark, data_dir):
     churn, churn_auc = models.churn_prediction_model(jobs.dws_user_day(spark, src), CFG.start_date, CFG.end_date)
     assert churn_auc > 0.6
     assert churn.count() > 0
+
+
+def test_pair_features_and_labels_from_days(spark):
+    days = [dt.date(2017, 11, d) for d in (25, 26, 27, 28)]
+    rows = [
+        (1, 1, days[0], "pv"), (1, 1, days[0], "pv"), (1, 1, days[1], "buy"), (1, 1, days[2], "buy"),
+        (1, 2, days[1], "other"), (1, 2, days[2], "pv"),
+        (2, 1, days[2], "buy"),
+        (2, 2, days[0], "cart"), (2, 2, days[3], "buy"),
+    ]
+    events = clean.behavior_flags(
+        spark.createDataFrame(rows, "user_id long, item_id long, event_date date, behavior_type string")
+    )
+    found = models.pair_features(models.pair_days(events), days[1], days[2])
+    # 2 had nothing to do with item 1 before the label's day, and bought item 2 only after it.
+    assert sorted(tuple(r) for r in found.select("user_id", "item_id", *models.PAIR_FEATURES, "label").collect()) == [
+        (1, 1, 2, 0, 0, 1, 2, 0, 4, 1, 2, 1, 1.0),
+        (1, 2, 0, 0, 0, 0, 1, 0, 4, 1, 0, 0, 0.0),
+        (2, 2, 0, 1, 0, 0, 1, 1, 1, 0, 0, 0, 0.0),
+    ]
