@@ -50,3 +50,8 @@ def test_no_single_partition_exchange_over_events(spark, data_dir):
     for name in ("user_level_funnel", "ads_user_retention", "user_sessions", "first_purchase_delay"):
         plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
         assert "SinglePartition" not in plan, name
+
+
+def test_activity_profile_does_not_copy_item_rows(spark, data_dir):
+    plan = jobs.user_activity_profile(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "item_id" in line]

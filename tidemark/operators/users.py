@@ -149,19 +149,23 @@ def user_category_preference(events: DataFrame) -> DataFrame:
 def user_activity_profile(events: DataFrame) -> DataFrame:
     """Per user: active days, behaviour counts, distinct items, categories, bought items.
 
-    Events are summed per user, item, category and day first, so the distinct
-    counts copy those rows and not the events.
+    Distinct values are counted as groups of their own, since several distinct
+    counts in one aggregate would copy every row for each of them.
     """
-    counts = ("pv", "cart", "fav", "buy")
-    per_day = events.groupBy("user_id", "item_id", "category_id", "event_date").agg(
-        *[F.sum(F.col(f"is_{c}").cast("long")).alias(f"{c}_cnt") for c in counts]
-    )
-    return per_day.groupBy("user_id").agg(
-        F.count_distinct("event_date").alias("active_days"),
-        *[F.sum(f"{c}_cnt").alias(f"{c}_cnt") for c in counts],
-        F.count_distinct("item_id").alias("item_cnt"),
-        F.count_distinct("category_id").alias("category_cnt"),
-        F.count_distinct(F.when(F.col("buy_cnt") > 0, F.col("item_id"))).alias("bought_item_cnt"),
+    counts = [f"{c}_cnt" for c in ("pv", "cart", "fav", "buy")]
+    per_item = events.groupBy("user_id", "item_id").agg(
+        *[F.sum(F.col(f"is_{c[:-4]}").cast("long")).alias(c) for c in counts]
+    )
+    items = per_item.groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.count("item_id").alias("item_cnt"),
+        F.count(F.when(F.col("buy_cnt") > 0, F.col("item_id"))).alias("bought_item_cnt"),
+    )
+    others = events.select("user_id", "category_id", "event_date").distinct().groupBy("user_id").agg(
+        F.count_distinct("event_date").alias("active_days"), F.count_distinct("category_id").alias("category_cnt")
+    )
+    return items.join(others, "user_id").select(
+        "user_id", "active_days", *counts, "item_cnt", "category_cnt", "bought_item_cnt"
     )
 
 
