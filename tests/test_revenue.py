@@ -96,3 +96,10 @@ def test_a_heavy_shopper_is_split(spark):
     wanted = spark.range(2000).select(F.lit(1).alias("user_id"), F.col("id").alias("item_id"))
     got = affinity.related_items(wanted, k=2).where("item_id in (0, 7)").orderBy("item_id", "rank").collect()
     assert [(r.item_id, r.related_id, r.common_users, r.similarity) for r in got] == [(0, 1, 1, 1.0), (0, 2, 1, 1.0), (7, 0, 1, 1.0), (7, 1, 1, 1.0)]
+
+
+def test_pairs_of_items_are_not_shuffled(spark):
+    wanted = spark.range(60).selectExpr("id % 7 as user_id", "id as item_id")
+    plan = affinity.related_items(wanted)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("related_id" in line for line in exchanges)

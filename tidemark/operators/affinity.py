@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Items of one user that one task pairs with all of that user's items.
-PAIRED_AT_ONCE = 256
+# Pairs of items that one task counts at once, about.
+PAIRED_AT_ONCE = 1 << 21
 
 
 def interests(events: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Distinct (user_id, item_id) that were carted, favourited or bought; users in ``excluded`` are left out."""
+    """Distinct (user_id, item_id) that were carted, favourited or bought; users in ``excluded`` are left out.
+
+    ``events`` may hold copies.
+    """
     wanted = events.where("is_cart + is_fav + is_buy > 0").select("user_id", "item_id").distinct()
     return wanted.join(excluded.select("user_id").distinct(), "user_id", "left_anti")
 
@@ -20,45 +25,37 @@ def related_items(wanted: DataFrame, k: int = 20) -> DataFrame:
 
     ``wanted`` holds distinct (user_id, item_id) and is read several times.
     Similarity is the share of users wanting both among those wanting either.
-    A user's items are dealt out in blocks, and each block meets all of the
-    user's items in a task of its own, so a user with very many interests
-    spreads over the cluster. Pairs are counted before they are shuffled, and
-    of each item's relations only the best ``k`` of a task travel further.
+    Items are dealt out to tasks, and each user's whole list travels once to
+    every task that has some of its items. All pairs of an item are then made,
+    counted and ranked where they are: none of them is shuffled, and a user
+    with very many interests spreads over all tasks.
     """
-    users = wanted.groupBy("user_id").agg(F.ceil(F.count("*") / PAIRED_AT_ONCE).cast("int").alias("blocks")).where(
-        "blocks > 1"
-    )
+    pairs = wanted.groupBy("user_id").agg(F.count("*").cast("double").alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0]
+    tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, math.ceil((pairs or 0) / PAIRED_AT_ONCE))
     fans = wanted.groupBy("item_id").agg(F.count("*").alias("fans"))
-    known = wanted.join(fans, "item_id").join(users, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    one = known.select(
-        "user_id", F.pmod(F.xxhash64("item_id"), "blocks").cast("int").alias("block"), "item_id", "fans"
-    )
-    other = known.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("item_id").alias("related_id"),
-        F.col("fans").alias("related_fans"),
+    known = wanted.join(fans, "item_id")
+    # Sorted by the number of fans, lists compress well.
+    lists = known.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("fans", "item_id"))).alias("all"))
+    dealt = (
+        known.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(tasks)).cast("int").alias("task"))
+        .agg(F.collect_list(F.struct("item_id", "fans")).alias("own"))
+        .join(lists, "user_id")
+        .select("task", "own", F.col("all.item_id").alias("all_items"), F.col("all.fans").alias("all_fans"))
+        .repartitionById(tasks, "task")
     )
-    pairs = (
-        one.join(other, ["user_id", "block"])
-        .where("item_id < related_id")
-        .groupBy("item_id", "related_id", "fans", "related_fans")
+    counted = (
+        dealt.select("task", F.inline("own"), "all_items", "all_fans")
+        .select("task", "item_id", "fans", F.posexplode("all_items").alias("place", "related_id"), "all_fans")
+        .where("item_id != related_id")
+        .groupBy("task", "item_id", "related_id", "fans", F.get("all_fans", F.col("place")).alias("related_fans"))
         .agg(F.count("*").alias("common_users"))
     )
     similarity = F.col("common_users") / (F.col("fans") + F.col("related_fans") - F.col("common_users"))
-    both = pairs.withColumn("similarity", similarity).select(
-        "common_users",
-        "similarity",
-        F.inline(
-            F.array(
-                F.struct("item_id", "related_id"),
-                F.struct(F.col("related_id").alias("item_id"), F.col("item_id").alias("related_id")),
-            )
-        ),
-    )
-    best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "related_id")
+    # The task is part of the key so that pairs stay where they were counted.
+    best = Window.partitionBy("task", "item_id").orderBy(F.desc("similarity"), "related_id")
     return (
-        both.withColumn("rank", F.row_number().over(best))
+        counted.select("task", "item_id", "related_id", "common_users", similarity.alias("similarity"))
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("item_id", "related_id", "common_users", "similarity", "rank")
     )
