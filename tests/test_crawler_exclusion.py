@@ -6,6 +6,8 @@ import datetime as dt
 from collections import defaultdict
 
 from tests.helpers import normalise
+from tidemark import jobs
+from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators.traffic import crawler_excluded_daily_trend
 
 D1, D2, D3 = dt.date(2017, 11, 25), dt.date(2017, 11, 26), dt.date(2017, 11, 27)
@@ -50,3 +52,15 @@ def test_flagged_users_leave_every_day(spark):
         "conversion_rate", "conversion_rate_excl", "crawler_pv_share",
     ]
     assert normalise(tuple(r) for r in got.collect()) == normalise(brute_force(rows, 10))
+
+
+def test_copies_of_views_do_not_make_a_crawler(spark, scratch):
+    views = spark.range(1000).selectExpr("1L as user_id", "id as item_id").union(
+        spark.range(1000).selectExpr("2L as user_id", "greatest(id, 1L) as item_id")
+    )
+    log = views.selectExpr("*", "5L as category_id", "'pv' as behavior_type", f"{CFG.epoch_lo}L as time_stamp")
+    log.write.parquet(f"{scratch}/behavior_log.parquet")
+    found = jobs.suspect_crawler_users(spark, scratch)
+    # Other users' events are left out before copies are dropped, which shuffles what it reads.
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.select("user_id", "max_daily_pv", "total_events").collect()] == [(1, 1000, 1000)]

@@ -113,6 +113,15 @@ def segment_behavior_mix(user_day: DataFrame, as_of: dt.date, recent_days: int)
     )
 
 
+def busy_users(rows: DataFrame, threshold: int = 1000) -> DataFrame:
+    """Distinct ``user_id`` with at least ``threshold`` views on some day, copies of events included.
+
+    Every suspected crawler is among them, so only their events need to be freed of copies.
+    """
+    views = rows.where("is_pv = 1").groupBy("user_id", "event_date").agg(F.count("*").alias("views"))
+    return views.where(F.col("views") >= threshold).select("user_id").distinct()
+
+
 def suspect_crawler_users(user_day: DataFrame, threshold: int = 1000) -> DataFrame:
     """Accounts with at least ``threshold`` views on some day, for review.
 
