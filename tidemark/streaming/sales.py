@@ -41,13 +41,14 @@ def run_board(
     """Bring the board under ``root`` up to date with every file under ``feed_path``.
 
     Each micro-batch replaces the board, at most one row per hour of the window,
-    so writing one twice after a stop changes nothing.
+    so writing one twice after a stop changes nothing. Its few rows are brought
+    together by a shuffle, so that no task holds the state of all others.
     """
     feed = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", max_files_per_trigger).parquet(feed_path)
     query = (
         hourly_sales(feed, prices, cfg)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda hours, _: storage.replace_table(hours.coalesce(1), f"{root}/board") and None)
+        .foreachBatch(lambda hours, _: storage.replace_table(hours.repartition(1), f"{root}/board") and None)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
