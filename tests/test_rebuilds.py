@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from tidemark import schemas
 from tidemark.config import DEFAULT_CONFIG as CFG
 from tidemark.operators import clean, summaries
 from tidemark.plans import incremental, storage, views, warehouse
@@ -221,3 +222,13 @@ def test_delivery_merged_during_an_upsert_is_counted(spark, scratch, monkeypatch
     monkeypatch.setattr(incremental, "overwrite_days", interrupted)
     incremental.upsert_user_day(spark, raw(2), CFG, fact_table, table)
     assert {r.user_id for r in incremental.read_user_day(spark, table).collect()} == {1, 2, 3}
+
+
+def test_stored_events_are_not_sorted_to_find_new_ones(spark, scratch):
+    def log(*items):
+        return spark.createDataFrame([(1, item, 3, "pv", CFG.epoch_lo) for item in items], schemas.RAW_LOG)
+
+    incremental.create_fact(log(1, 2), CFG, f"{scratch}/fact")
+    new = incremental.new_events(spark, log(2, 3, 3), CFG, f"{scratch}/fact")
+    assert "ShuffledHashJoin" in new._jdf.queryExecution().executedPlan().toString()
+    assert [r.item_id for r in new.collect()] == [3]

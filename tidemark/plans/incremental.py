@@ -102,10 +102,10 @@ def new_events(spark: SparkSession, delivery_raw: DataFrame, cfg: WarehouseConfi
     """
     fresh = clean.events(delivery_raw.select(*RAW_COLUMNS), cfg)
     days = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
-    stored = read_fact(spark, fact_table).where(F.col("event_date").isin(days)).select(*EVENT_KEY, "event_date")
-    return fresh.join(
-        stored, [*EVENT_KEY, "event_date"], "left_anti"
-    )
+    stored = read_fact(spark, fact_table).where(F.col("event_date").isin(days)).select(*EVENT_KEY)
+    # The delivery is hashed, being the smaller side as a rule, so stored events pass by unsorted.
+    repeats = stored.join(fresh.select(*EVENT_KEY).hint("shuffle_hash"), [*EVENT_KEY], "left_semi")
+    return fresh.join(repeats, [*EVENT_KEY], "left_anti")
 
 
 def merge_delivery(
