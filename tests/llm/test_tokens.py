@@ -87,6 +87,18 @@ def test_best_path_equals_all_paths(spark):
     assert len(rows) == len(words)
 
 
+def test_rare_words_get_the_ids_of_the_lattice(spark):
+    # Words made up for the test: known and unknown letters, digits, signs, marks and bytes.
+    draw = random.Random(5)
+    words = {"".join(draw.choices(" aeinrstlo▁é日😀0_-\n", k=draw.randint(1, 24))) for _ in range(300)} | {" the", "information", " x" * 20}
+    vocabulary = pieces.read_vocabulary(spark)
+    alike = spark.createDataFrame([("re", 90_001, -1.0, False), ("re", 90_000, -1.0, False), ("s", 90_002, -99.0, False)], vocabulary.schema)
+    for known in (vocabulary, vocabulary.union(alike)):
+        segment = pieces.word_segmenter(known)
+        rows = pieces.segment_words(spark.createDataFrame([(w, 1) for w in words], "word string, n long"), known).collect()
+        assert {r.word: r.ids for r in rows} == {w: segment(w) for w in words}
+
+
 def test_large_ids_survive_next_to_missing_ones(spark):
     docs = spark.createDataFrame([(2**53 + 1, "a"), (None, "b"), (2**62 + 3, "c")], "doc_id long, text string").coalesce(1)
     found = packing.unpack_ids(packing.pack_documents(docs)).collect()

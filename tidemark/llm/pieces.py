@@ -1,18 +1,20 @@
 """Subword pieces of a text, as a relational lattice over a fixed vocabulary.
 
-A text is cut into words, each with its leading space. Every distinct
-word's substrings are joined with the vocabulary; the matches are the edges
-of the word's lattice, and a fold over them finds the path with the best
-total score. Documents then look their words up: the most frequent ones in a
-broadcast table of fixed size, the others through a join.
+A text is cut into words, each with its leading space. The substrings of the
+corpus's frequent words are joined with the vocabulary; the matches are the
+edges of a word's lattice, and a fold over them finds the path with the best
+total score. Documents then look these words up in a broadcast table of fixed
+size. A rare word's path is found by the same rules in the task that reads
+the text, so texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -67,12 +69,14 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, 250)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words that many texts share; one seen once in thousands of texts is not passed on."""
     seen: Counter[str] = Counter()
 
     def counted() -> pa.RecordBatch:
+        again = {word: n for word, n in seen.items() if n > 1}
         return pa.RecordBatch.from_arrays(
-            [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"]
+            [pa.array(again.keys(), pa.string()), pa.array(again.values(), pa.int64())], ["word", "n"]
         )
 
     for portion in _portions(batches):
@@ -154,94 +158,91 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return starts, pa.concat_arrays([pa.array([], pa.string()), *words]).dictionary_encode()
 
 
-def _frequent_words(words: DataFrame, most: int) -> pa.Table:
-    """(word, ids) of the most common ``words``, ``most`` at most; words of about equal count come or stay together."""
+def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The most common words, ``most`` at most; words of about equal count come or stay together."""
     size = F.floor(F.log2("n") * 8)
-    sizes = words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    sizes = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
     taken = [row["size"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= most]
-    return words.where(size >= min(taken, default=1 << 30)).select("word", "ids").toArrow().combine_chunks()
+    # A few thousand words a task: they are few bytes, but each has a lattice.
+    return counts.where(size >= min(taken, default=1 << 30)).repartition(most // 4096 + 1, "word")
+
+
+def word_segmenter(vocabulary: DataFrame) -> Callable[[str], list[int]]:
+    """A function that gives one word the ids that ``segment_words`` gives it, for words not worth a shuffle."""
+    rows = vocabulary.collect()
+    spelled = {r["piece"]: r["id"] for r in rows if r["is_byte"]}
+    byte_ids = [spelled.get(f"<0x{b:02X}>", 0) for b in range(256)]
+    plain = [(r["piece"].replace(MARK, " "), r["score"], r["id"]) for r in rows if not r["is_byte"]]
+    # The beginnings of all pieces are known too, so that a search ends where no longer piece can follow.
+    known = {piece[:n]: (-math.inf, -1) for piece, _, _ in plain for n in range(2, len(piece))}
+    # Of pieces spelled alike, the one with the best score and then the smallest id comes last and stays.
+    known |= {piece: (score, i) for piece, score, i in sorted(plain, key=lambda p: (p[1], -p[2]))}
+    in_bytes = (_BYTE_SCORE, -1)
+
+    def segment(word: str) -> list[int]:
+        end = len(word)
+        totals, edges = [0.0] + [-math.inf] * end, [(0, 0)] * (end + 1)
+        for first in range(end):
+            before = totals[first]
+            score, found = known.get(word[first], in_bytes)
+            last = first + 1
+            while True:
+                if before + score > totals[last]:
+                    totals[last], edges[last] = before + score, (first, found)
+                last += 1
+                if last > end or (piece := known.get(word[first:last])) is None:
+                    break
+                score, found = piece
+        ids: list[int] = []
+        while end:
+            first, found = edges[end]
+            ids += [found] if found >= 0 else [byte_ids[b] for b in reversed(word[first:end].encode())]
+            end = first
+        return ids[::-1]
+
+    return segment
 
 
 def encode(
-    docs: DataFrame,
-    vocabulary: DataFrame,
-    text: str = "text",
-    out: str = "piece_ids",
-    key: str = "doc_id",
-    frequent: int = 1 << 19,
+    docs: DataFrame, vocabulary: DataFrame, text: str = "text", out: str = "piece_ids", frequent: int = 1 << 17
 ) -> DataFrame:
     """Add the array ``out`` of piece ids to ``docs``; a null or empty text has none.
 
-    Up to ``frequent`` of the most common words are broadcast to the tasks.
-    Every other word reaches the texts that hold it through joins, so no table
-    that grows with the corpus is held in memory. ``key`` spreads copies of
-    one text over the tasks; nulls and repeated keys are allowed.
+    Up to ``frequent`` of the most common words are segmented once and
+    broadcast to the tasks. The others are segmented where they stand, so
+    neither a text nor a table that grows with the corpus leaves its task.
     """
     texts = docs.select(F.col(text).alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # Counting fills the executors' memory with words, so texts reach Python in small batches meanwhile.
     with batches_of(docs.sparkSession, 500):
-        words = staged(segment_words(counts, vocabulary), "piece-words")
-    top = _frequent_words(words, frequent)
+        counts = staged(
+            texts.mapInArrow(_count_repeated, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+            "piece-words",
+        )
+    top = segment_words(_frequent_words(counts, frequent), vocabulary).select("word", "ids").toArrow()
+    id_lists = pa.list_(pa.int32())
     known = pa.concat_arrays([pa.array([], pa.string()), *top["word"].chunks])
-    known_ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(c.cast(pa.list_(pa.int32())) for c in top["ids"].chunks)])
+    known_ids = pa.concat_arrays([pa.array([], id_lists), *(c.cast(id_lists) for c in top["ids"].chunks)])
     del top
+    segment = word_segmenter(vocabulary)
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's rare words, with the place of one occurrence among the text's words."""
-        for batch in batches:
-            for at in range(0, len(batch), _PORTION):
-                portion = batch.slice(at, _PORTION)
-                starts, words = _cut(portion.column("text"))
-                is_rare = pc.is_null(pc.index_in(words.dictionary, value_set=known)).to_numpy(zero_copy_only=False)
-                found = words.indices.to_numpy()
-                places = np.flatnonzero(is_rare[found])
-                rows = np.searchsorted(starts, places, "right") - 1
-                _, once = np.unique(rows * len(is_rare) + found[places], return_index=True)
-                rows, places = rows[once], places[once]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        portion.column("hash").take(pa.array(rows)),
-                        pa.array(places - starts[rows], pa.int32()),
-                        words.dictionary.take(pa.array(found[places])),
-                    ],
-                    ["hash", "place", "word"],
-                )
-
-    def ids_of(texts: pa.Array, extras: pa.Array) -> pa.Array:
+    def ids_of(texts: pa.Array) -> pa.Array:
         starts, words = _cut(texts)
-        found = words.indices.to_numpy()
-        source = pc.index_in(words.dictionary, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
-        rare = extras.flatten()
-        rows = np.repeat(np.arange(len(texts)), pc.list_value_length(extras).fill_null(0).to_numpy())
-        # A rare word's ids hold for all texts of the portion that have it.
-        source[found[starts[rows] + rare.field("place").to_numpy()]] = len(known) + np.arange(len(rare))
-        spelled = pa.concat_arrays([known_ids, rare.field("ids").cast(known_ids.type)]).take(pa.array(source[found]))
+        source = pc.index_in(words.dictionary, value_set=known)
+        rare = words.dictionary.filter(pc.is_null(source))
+        source = source.fill_null(-1).to_numpy().astype(np.int64)
+        source[source < 0] = len(known) + np.arange(len(rare))
+        rare_ids = pa.array([segment(word.as_py()) for word in rare], id_lists)
+        spelled = pa.concat_arrays([known_ids, rare_ids]).take(pa.array(source[words.indices.to_numpy()]))
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(spelled).to_numpy())])[starts]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.flatten())
 
     @F.arrow_udf("array<int>")
-    def look_up(texts: pa.Array, extras: pa.Array) -> pa.Array:
-        parts = [ids_of(texts[at : at + _PORTION], extras[at : at + _PORTION]) for at in range(0, len(texts), _PORTION)]
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(part.cast(pa.list_(pa.int32())) for part in parts)])
-
-    mark = F.xxhash64(docs[key], docs[text])
-    # Rare words are known by their place in the text, so only ids travel back to it.
-    # Partitioned by word, repeated rows are dropped and words looked up without a further shuffle.
-    extras = (
-        docs.select(mark.alias("hash"), F.col(text).alias("text"))
-        .mapInArrow(rare, "hash long, place int, word string")
-        .repartition("word")
-        .distinct()
-        .join(words.select("word", "ids"), "word")
-        .groupBy("hash")
-        .agg(F.collect_list(F.struct("place", "ids")).alias("_extras"))
-        .withColumnRenamed("hash", "_hash")
-    )
-    kept = [docs[c] for c in docs.columns if c != out]
-    return docs.join(extras, mark == extras["_hash"], "left").select(
-        *kept, look_up(docs[text], extras["_extras"]).alias(out)
-    )
+    def look_up(texts: pa.Array) -> pa.Array:
+        parts = [ids_of(texts[at : at + _PORTION]) for at in range(0, len(texts), _PORTION)]
+        return pa.concat_arrays([pa.array([], id_lists), *(part.cast(id_lists) for part in parts)])
+
+    return docs.select(*[docs[c] for c in docs.columns if c != out], look_up(docs[text]).alias(out))
 
 
 def decode(ids: Column, vocabulary: DataFrame) -> Column:
