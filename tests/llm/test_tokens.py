@@ -99,6 +99,12 @@ def test_rare_words_get_the_ids_of_the_lattice(spark):
         assert {r.word: r.ids for r in rows} == {w: segment(w) for w in words}
 
 
+def test_texts_are_encoded_where_they_are_read(spark, docs):
+    encoded = pieces.encode(docs, pieces.read_vocabulary(spark))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan and "Join" not in plan
+
+
 def test_large_ids_survive_next_to_missing_ones(spark):
     docs = spark.createDataFrame([(2**53 + 1, "a"), (None, "b"), (2**62 + 3, "c")], "doc_id long, text string").coalesce(1)
     found = packing.unpack_ids(packing.pack_documents(docs)).collect()
